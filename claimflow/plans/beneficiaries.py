@@ -103,12 +103,12 @@ def field_inventory(docs: DataFrame) -> DataFrame:
 
 
 def discover_fields(docs: DataFrame) -> list[str]:
-    """Top-level field names in any body: the known ones first, then new ones.
+    """The known field names, then any other top-level name found in a body.
 
     Only distinct names reach the driver (the width of the table).
     """
     names = {r[0] for r in docs.select(F.explode(F.map_keys(fields("body")))).distinct().collect()}
-    return [f for f in KNOWN_FIELDS if f in names] + sorted(names - set(KNOWN_FIELDS))
+    return list(KNOWN_FIELDS) + sorted(names - set(KNOWN_FIELDS))
 
 
 def wide_table(docs: DataFrame, field_names: Sequence[str] | None = None) -> DataFrame:
