@@ -139,3 +139,47 @@ SELECT mondayapi_id,
 FROM parsed
 WHERE code_text = '' OR (regexp_full_match(code_text, '[+-]?[0-9]+') AND TRY_CAST(code_text AS BIGINT) IS NOT NULL)
 """
+
+# Reference SQL (DuckDB): every item of the first board of every usable fetch.
+BOARD_HISTORY_SQL = r"""
+WITH usable AS (
+  SELECT fetch_id, board_id, fetched_at, body
+  FROM board_responses
+  WHERE json_valid(body)
+    AND try(json_type(body)) = 'OBJECT'
+    AND try(json_type(body, '$.data')) = 'OBJECT'
+    AND try(json_type(body, '$.data.boards')) = 'ARRAY'
+    AND json_array_length(body, '$.data.boards') > 0
+), items AS (
+  SELECT fetch_id, board_id, fetched_at,
+         unnest(json_extract(body, '$.data.boards[0].items[*]')) AS item FROM usable
+), parsed AS (
+  SELECT fetch_id, board_id, fetched_at,
+         CAST(json_extract_string(item, '$.id') AS BIGINT) AS mondayapi_id,
+         json_extract_string(item, '$.name') AS code_text,
+         regexp_replace(coalesce(json_extract_string(item, '$.name'), ''), '^\s+|\s+$', '', 'g') AS trimmed,
+         json_extract_string(item, '$.column_values[0].text') AS mondayapi_name
+  FROM items
+)
+SELECT fetch_id, board_id, fetched_at, mondayapi_id, code_text,
+       CASE WHEN regexp_full_match(trimmed, '[+-]?[0-9]+') THEN TRY_CAST(trimmed AS BIGINT) END AS mondayapi_code,
+       mondayapi_name
+FROM parsed
+"""
+
+# Reference SQL (DuckDB): fetches that cannot be used, with the first reason.
+REJECTED_RESPONSES_SQL = r"""
+WITH r AS (
+  SELECT fetch_id, board_id, fetched_at,
+    CASE WHEN NOT json_valid(body) OR try(json_type(body)) IS DISTINCT FROM 'OBJECT' THEN 'not_json'
+         WHEN try(json_type(body, '$.data')) IS DISTINCT FROM 'OBJECT' THEN 'no_data'
+         WHEN try(json_type(body, '$.data.boards')) IS DISTINCT FROM 'ARRAY'
+              OR json_array_length(body, '$.data.boards') = 0 THEN 'no_boards'
+         WHEN len(list_filter(json_extract(body, '$.data.boards[0].items[*]'),
+                              lambda x: coalesce(json_array_length(x, '$.column_values'), 0) = 0)) > 0
+         THEN 'no_column_value'
+    END AS reason
+  FROM board_responses
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
