@@ -42,17 +42,21 @@ def invoice_header(invoices: DataFrame, encounters: DataFrame, cards: DataFrame,
     return header.join(crd, header["member_id"] == crd["_card_member"])
 
 
-def enrich_claims(invoices: DataFrame, invoice_lines: DataFrame, encounters: DataFrame,
-                  cards: DataFrame, providers: DataFrame | None = None) -> DataFrame:
-    """The claims table (22 columns), or the 20-column variant without providers."""
-    header = invoice_header(invoices, encounters, cards, providers)
+def join_lines(invoice_lines: DataFrame, header: DataFrame, with_providers: bool = True) -> DataFrame:
+    """Invoice lines joined to the invoice header, as claims columns."""
     lines = invoice_lines.select(
         F.col("id").alias("invoice_linesid"), F.col("invoice_id").alias("_line_invoice"),
         F.col("provider").alias("invoice_linesprovider"), F.col("name").alias("invoice_linesname"),
         "quantity", "price")
     joined = lines.join(header, lines["_line_invoice"] == header["invoiceid"])
-    columns = CLAIMS_COLUMNS if providers is not None else CLAIMS_NO_PROVIDER_COLUMNS
-    return joined.select(*columns)
+    return joined.select(*(CLAIMS_COLUMNS if with_providers else CLAIMS_NO_PROVIDER_COLUMNS))
+
+
+def enrich_claims(invoices: DataFrame, invoice_lines: DataFrame, encounters: DataFrame,
+                  cards: DataFrame, providers: DataFrame | None = None) -> DataFrame:
+    """The claims table (22 columns), or the 20-column variant without providers."""
+    header = invoice_header(invoices, encounters, cards, providers)
+    return join_lines(invoice_lines, header, providers is not None)
 
 
 def preview(claims: DataFrame, n: int = 2) -> DataFrame:
