@@ -10,7 +10,13 @@ from claimflow.sources.tables import read_table
 
 
 def providers_from(spark: SparkSession, location: str) -> DataFrame:
-    return load_providers(read_table(spark, location, "board_responses"))
+    """The providers table, parsed from the board responses once per job.
+
+    Materialised (checkpointed to the shared folder) so the size check of
+    the broadcast lookup and the join itself read the same small table
+    instead of parsing every response body twice.
+    """
+    return load_providers(read_table(spark, location, "board_responses")).checkpoint(eager=True)
 
 
 def claims_from(spark: SparkSession, location: str, with_providers: bool = True) -> DataFrame:

@@ -173,11 +173,11 @@ def _sql_export_text(field: str) -> str:
     return f"CASE WHEN {v} IS NULL THEN 'Null' ELSE coalesce({_sql_value(field)}, '') END"
 
 
-_SQL_KEPT = """
+_SQL_KEPT = """(
   json_extract(body, '$.TO_SKIP') IS NULL
   OR (json_keys(json_extract(body, '$.TO_SKIP'))[1] <> 'nullValue'
       AND NOT (json_keys(json_extract(body, '$.TO_SKIP'))[1] = 'stringValue'
-               AND json_extract_string(body, '$.TO_SKIP.stringValue') = 'VALUE_TO_SKIP'))
+               AND json_extract_string(body, '$.TO_SKIP.stringValue') = 'VALUE_TO_SKIP')))
 """
 
 EXPORT_ROWS_SQL = (

@@ -56,7 +56,7 @@ def classify_fetches(responses: DataFrame) -> DataFrame:
 
 def has_boards(classified: DataFrame) -> Column:
     """Fetches with a data object and a non-empty boards list."""
-    return classified["reason"].isNull() | (classified["reason"] == "no_column_value")
+    return F.coalesce(F.size(classified["parsed"]["data"]["boards"]) > 0, F.lit(False))
 
 
 def board_items(classified: DataFrame) -> DataFrame:
