@@ -81,12 +81,14 @@ def join_losses(invoices: DataFrame, invoice_lines: DataFrame, encounters: DataF
                 .agg(F.count(F.lit(1)).alias("rows"))
                 .select(F.lit(check).alias("check"), "rows"))
 
+    # Key-only sides are deduplicated first (map-side combined), so a hot
+    # key reaches the anti join as one row.
     inv = invoices.select("id", "encounter_id", "provider")
-    line_keys = invoice_lines.select(F.col("invoice_id").alias("_k"))
-    inv_ids = invoices.select(F.col("id").alias("_k"))
-    enc_ids = encounters.select(F.col("id").alias("_k"))
-    members = cards.select(F.col("beneficiary_id").alias("_k"))
-    codes = broadcast_if_small(providers.select(F.col("mondayapi_code").alias("_k")))
+    line_keys = invoice_lines.select(F.col("invoice_id").alias("_k")).distinct()
+    inv_ids = invoices.select(F.col("id").alias("_k")).distinct()
+    enc_ids = encounters.select(F.col("id").alias("_k")).distinct()
+    members = cards.select(F.col("beneficiary_id").alias("_k")).distinct()
+    codes = broadcast_if_small(providers.select(F.col("mondayapi_code").alias("_k")).distinct())
     parts = [
         count_anti(inv, line_keys, inv["id"] == line_keys["_k"], "invoices_without_line"),
         count_anti(invoice_lines, inv_ids, invoice_lines["invoice_id"] == inv_ids["_k"],

@@ -96,3 +96,13 @@ def test_train_and_score(spark, sf0001, tmp_path):
 def test_drop_identifiers_rejects_unknown(spark):
     with pytest.raises(ValueError):
         plan.drop_identifiers(spark.range(1), ["nope"])
+
+
+def test_exact_split_with_a_hot_key(spark):
+    # A third of the rows share one key: the cut falls inside its copies.
+    rows = [(7,)] * 40 + [(k,) for k in range(80)]
+    df = spark.createDataFrame(rows, "k long")
+    for fraction in (0.1, 0.2, 0.5, 0.9):
+        marked = exact_split(df, ["k"], 42, fraction).collect()
+        assert len(marked) == 120
+        assert sum(r.is_test for r in marked) == math.ceil(fraction * 120)
