@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.jobs.common import claims_from, providers_from
 from claimflow.plans import claims as plan
 from claimflow.session import work_path
-from claimflow.sinks.tables import count_rows, replace_table, timed_replace
+from claimflow.sinks.tables import count_rows, replace_catalog_table, replace_table, timed_replace
+from claimflow.sources.jdbc import read_jdbc, replace_jdbc_table
 from claimflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -28,29 +30,47 @@ def refresh_claims(spark: SparkSession, location: str, target: str | None = None
     return spark.read.parquet(target)
 
 
-def refresh_claims_no_provider(spark: SparkSession, location: str,
-                               target: str | None = None) -> DataFrame:
+def refresh_claims_no_provider(spark: SparkSession, location: str, target: str | None = None,
+                               catalog_table: str | None = None) -> DataFrame:
     """Four-table refresh without the provider lookup.
 
     Stages the card file as a table first (replacing the old one), then
-    drops and recreates the claims table from the join over the staged cards.
+    drops and recreates the claims table from the join over the staged
+    cards: a catalog table when ``catalog_table`` is named, else a Parquet
+    table below ``target``.
     """
     root = target or work_path(spark, "claims_no_provider")
     staged_cards = f"{root}/staged_cards"
-    claims_table = f"{root}/claims"
     timed_replace(read_table(spark, location, "cards"), staged_cards)
     claims = plan.enrich_claims(read_table(spark, location, "invoices"),
                                 read_table(spark, location, "invoice_lines"),
                                 read_table(spark, location, "encounters"),
                                 spark.read.parquet(staged_cards))
+    if catalog_table is not None:
+        replace_catalog_table(claims, catalog_table)
+        return spark.table(catalog_table)
+    claims_table = f"{root}/claims"
     replace_table(claims, claims_table)
     return spark.read.parquet(claims_table)
 
 
-def stage_cards(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Load the card file into a staged table, replacing it; time the load."""
+def stage_cards(spark: SparkSession, location: str, target: str | None = None,
+                jdbc_url: str | None = None) -> DataFrame:
+    """Load the card file into a staged table, replacing it; time the load.
+
+    With ``jdbc_url`` the staged table is a database table named ``target``
+    (default ``cards``); otherwise a Parquet table at ``target``.
+    """
+    cards = read_table(spark, location, "cards")
+    if jdbc_url is not None:
+        table = target or "cards"
+        started = time.perf_counter()
+        replace_jdbc_table(cards, jdbc_url, table)
+        staged = read_jdbc(spark, jdbc_url, table)
+        log.info("staged %d cards in %.2f s", staged.count(), time.perf_counter() - started)
+        return staged
     target = target or work_path(spark, "staged_cards")
-    rows, seconds = timed_replace(read_table(spark, location, "cards"), target)
+    rows, seconds = timed_replace(cards, target)
     log.info("staged %d cards in %.2f s", rows, seconds)
     return spark.read.parquet(target)
 
