@@ -47,7 +47,7 @@ def refresh_claims_no_provider(spark: SparkSession, location: str, target: str |
                                 read_table(spark, location, "encounters"),
                                 spark.read.parquet(staged_cards))
     if catalog_table is not None:
-        replace_catalog_table(claims, catalog_table)
+        replace_catalog_table(claims, catalog_table, f"{root}/catalog_claims")
         return spark.table(catalog_table)
     claims_table = f"{root}/claims"
     replace_table(claims, claims_table)

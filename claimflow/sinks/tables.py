@@ -31,11 +31,19 @@ def replace_table(df: DataFrame, target: str, fmt: str = "parquet",
     writer.save(target)
 
 
-def replace_catalog_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
-    """Drop-and-recreate a catalog table from ``df`` (not atomic)."""
+def replace_catalog_table(df: DataFrame, name: str, location: str | None = None,
+                          fmt: str = "parquet") -> None:
+    """Drop-and-recreate a catalog table from ``df`` (not atomic).
+
+    With ``location`` the table's files live there (an external table);
+    otherwise in the warehouse.
+    """
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.format(fmt).saveAsTable(name)
+    writer = df.write.format(fmt).mode("overwrite")
+    if location is not None:
+        writer = writer.option("path", location)
+    writer.saveAsTable(name)
 
 
 def count_rows(spark: SparkSession, target: str, fmt: str = "parquet") -> int:
