@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.jobs.common import claims_from, providers_from
 from claimflow.plans import claims as plan
+from claimflow.plans.providers import quarantined_provider_items, rejected_board_responses
 from claimflow.session import work_path
 from claimflow.sinks.tables import count_rows, replace_catalog_table, replace_table, timed_replace
 from claimflow.sources.jdbc import read_jdbc, replace_jdbc_table
@@ -76,10 +77,18 @@ def stage_cards(spark: SparkSession, location: str, target: str | None = None,
 
 
 def load_providers(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Replace the providers table from the latest usable board response."""
-    target = target or work_path(spark, "providers")
-    replace_table(providers_from(spark, location), target)
-    return spark.read.parquet(target)
+    """Replace the providers table from the latest usable board response.
+
+    Below ``target``: ``providers`` (the table), ``rejected_fetches``
+    (fetches set aside, with the reason) and ``quarantined_items`` (items of
+    the chosen fetch whose code is not an integer).
+    """
+    root = target or work_path(spark, "providers")
+    responses = read_table(spark, location, "board_responses")
+    replace_table(rejected_board_responses(responses), f"{root}/rejected_fetches")
+    replace_table(quarantined_provider_items(responses), f"{root}/quarantined_items")
+    replace_table(providers_from(spark, location), f"{root}/providers")
+    return spark.read.parquet(f"{root}/providers")
 
 
 def preview_claims(spark: SparkSession, location: str) -> DataFrame:
