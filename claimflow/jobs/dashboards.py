@@ -50,3 +50,7 @@ def encounter_to_invoice_lag(spark: SparkSession, location: str) -> DataFrame:
 
 def member_card_fanout(spark: SparkSession, location: str) -> DataFrame:
     return plan.member_card_fanout(claims_from(spark, location))
+
+
+def claims_by_card_status(spark: SparkSession, location: str) -> DataFrame:
+    return plan.claims_by_card_status(claims_from(spark, location))

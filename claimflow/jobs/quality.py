@@ -24,3 +24,8 @@ def invalid_invoice_lines(spark: SparkSession, location: str) -> DataFrame:
 def members_without_cards(spark: SparkSession, location: str) -> DataFrame:
     return plan.members_without_cards(read_table(spark, location, "encounters"),
                                       read_table(spark, location, "cards"))
+
+
+def line_provider_mismatch(spark: SparkSession, location: str) -> DataFrame:
+    return plan.line_provider_mismatch(read_table(spark, location, "invoice_lines"),
+                                       read_table(spark, location, "invoices"))

@@ -154,6 +154,22 @@ def member_card_fanout(claims: DataFrame) -> DataFrame:
         _one().alias("claim_rows"))
 
 
+def claims_by_card_status(claims: DataFrame) -> DataFrame:
+    """Per card status as stored: members, cards, invoices, lines, billed.
+
+    A line reaches a status once per card of that status, so money and
+    counts are again taken once per distinct line and invoice.
+    """
+    inv = per_invoice(claims, ["status"], [F.max("member_id").alias("member_id")])
+    per_status = inv.groupBy("status").agg(
+        F.countDistinct("member_id").alias("members"), _one().alias("invoices"),
+        F.sum("lines").alias("lines"), F.sum("claim_rows").alias("claim_rows"),
+        money_total(F.col("billed")).alias("billed"))
+    cards = claims.groupBy("status").agg(F.countDistinct("parquetsid").alias("cards"))
+    return per_status.join(cards, per_status["status"].eqNullSafe(cards["status"])).select(
+        per_status["status"], "members", "cards", "invoices", "lines", "claim_rows", "billed")
+
+
 # Reference SQL (DuckDB) over a ``claims`` relation.
 CLAIMS_BY_PROVIDER_SQL = """
 WITH lines AS (
@@ -268,3 +284,14 @@ SELECT member_id, count(DISTINCT parquetsid) AS cards, count(DISTINCT invoice_li
        count(*) AS claim_rows
 FROM claims GROUP BY ALL
 """
+
+CLAIMS_BY_CARD_STATUS_SQL = """
+WITH lines AS (SELECT status, invoice_linesid, max(quantity * price) AS amount FROM claims GROUP BY ALL)
+SELECT c.status, c.members, c.cards, c.invoices, c.lines, c.claim_rows, b.billed
+FROM (SELECT status, count(DISTINCT member_id) AS members, count(DISTINCT parquetsid) AS cards,
+             count(DISTINCT invoiceid) AS invoices, count(DISTINCT invoice_linesid) AS lines,
+             count(*) AS claim_rows
+      FROM claims GROUP BY ALL) c
+JOIN (SELECT status, CAST(sum(amount) AS DECIMAL(38,2)) AS billed FROM lines GROUP BY ALL) b
+  ON c.status IS NOT DISTINCT FROM b.status
+"""

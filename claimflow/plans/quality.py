@@ -41,6 +41,33 @@ def members_without_cards(encounters: DataFrame, cards: DataFrame) -> DataFrame:
             .groupBy("member_id").agg(F.count(F.lit(1)).alias("encounters")))
 
 
+def line_provider_mismatch(invoice_lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Pairs of (invoice provider, line provider) that differ, with counts.
+
+    Over distinct lines (copies once) whose invoice exists; lines or
+    invoices with a null provider are left out.  ``lines`` counts the
+    lines, ``invoices`` the distinct invoices holding such a line.
+    """
+    lines = (invoice_lines.select("id", "invoice_id", F.col("provider").alias("line_provider"))
+             .distinct().where(F.col("line_provider").isNotNull()))
+    inv = invoices.select(F.col("id").alias("invoice_id"),
+                          F.col("provider").alias("invoice_provider")).where(
+        F.col("invoice_provider").isNotNull())
+    pairs = lines.join(inv, "invoice_id").where(F.col("line_provider") != F.col("invoice_provider"))
+    return pairs.groupBy("invoice_provider", "line_provider").agg(
+        F.count(F.lit(1)).alias("lines"), F.countDistinct("invoice_id").alias("invoices"))
+
+
+LINE_PROVIDER_MISMATCH_SQL = """
+WITH l AS (SELECT DISTINCT id, invoice_id, provider AS line_provider FROM invoice_lines
+           WHERE provider IS NOT NULL)
+SELECT i.provider AS invoice_provider, l.line_provider, count(*) AS lines,
+       count(DISTINCT l.invoice_id) AS invoices
+FROM l JOIN invoices i ON i.id = l.invoice_id
+WHERE i.provider IS NOT NULL AND i.provider <> l.line_provider
+GROUP BY ALL
+"""
+
 DEDUPE_INVOICE_LINES_SQL = "SELECT DISTINCT * FROM invoice_lines"
 DEDUPE_ENCOUNTERS_SQL = "SELECT DISTINCT * FROM encounters"
 

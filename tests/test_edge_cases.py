@@ -121,5 +121,5 @@ def test_zone_rendering(spark):
 
 def test_mean_squared_error_on_fixed_predictions(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 4.0), (3.0, 2.0)], "label double, prediction double")
-    mse = df.agg(model_plan.mean_squared_error(df)).first()[0]
+    mse = df.agg(model_plan.mean_squared_error()).first()[0]
     assert abs(mse - 5 / 3) < 1e-12

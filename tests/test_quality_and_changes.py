@@ -30,6 +30,7 @@ def location(request, sf001, odd):
     ("dedupe_encounters", quality_plan.DEDUPE_ENCOUNTERS_SQL),
     ("invalid_invoice_lines", quality_plan.INVALID_INVOICE_LINES_SQL),
     ("members_without_cards", quality_plan.MEMBERS_WITHOUT_CARDS_SQL),
+    ("line_provider_mismatch", quality_plan.LINE_PROVIDER_MISMATCH_SQL),
 ])
 def test_quality(spark, location, name, sql):
     assert_same_bag(getattr(quality, name)(spark, location), duck(location), sql)
