@@ -52,3 +52,16 @@ def month_start(date: str | Column) -> Column:
 def weekday_from_monday(date: str | Column) -> Column:
     """Day of week with Monday 0 to Sunday 6."""
     return F.weekday(F.col(date) if isinstance(date, str) else date)
+
+
+def as_timestamp(col: str | Column, fmt: str | None = None, text: bool = True) -> Column:
+    """Coerce a date-like column to TIMESTAMP_NTZ.
+
+    Text is parsed (ISO by default, or with ``fmt``); with ANSI mode on, text
+    that does not parse fails the job instead of becoming null.  Dates and
+    timestamps are cast.  ``text=False`` skips parsing for typed columns.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    if not text:
+        return c.cast("timestamp_ntz")
+    return F.to_timestamp_ntz(c, F.lit(fmt)) if fmt else F.to_timestamp_ntz(c)

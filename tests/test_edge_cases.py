@@ -123,3 +123,15 @@ def test_mean_squared_error_on_fixed_predictions(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 4.0), (3.0, 2.0)], "label double, prediction double")
     mse = df.agg(model_plan.mean_squared_error()).first()[0]
     assert abs(mse - 5 / 3) < 1e-12
+
+
+def test_timestamp_coercion(spark):
+    from claimflow.functions.columns import as_timestamp
+
+    df = spark.createDataFrame([("2024-01-31 22:00:00", "31/01/2024")], "iso string, dmy string")
+    row = df.select(as_timestamp("iso"), as_timestamp("dmy", "dd/MM/yyyy")).first()
+    assert row[0] == dt.datetime(2024, 1, 31, 22, 0) and row[1] == dt.datetime(2024, 1, 31)
+    bad = spark.createDataFrame([("not a date",)], "t string")
+    import pytest
+    with pytest.raises(Exception):
+        bad.select(as_timestamp("t", "yyyy-MM-dd")).collect()
