@@ -27,3 +27,14 @@ def claims_from(spark: SparkSession, location: str, with_providers: bool = True)
                          read_table(spark, location, "encounters"),
                          read_table(spark, location, "cards"),
                          providers)
+
+
+def claims_input(spark: SparkSession, location: str, claims_table: str | None = None) -> DataFrame:
+    """The published claims table when given, else claims computed from the sources.
+
+    Dashboards in production read the published table (one join for all
+    reports); computing from the sources keeps a report self-contained.
+    """
+    if claims_table is not None:
+        return spark.read.parquet(claims_table)
+    return claims_from(spark, location)

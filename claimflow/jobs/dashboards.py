@@ -4,53 +4,65 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.jobs.common import claims_from
+from claimflow.jobs.common import claims_input
 from claimflow.plans import dashboards as plan
 
 
-def claims_by_provider(spark: SparkSession, location: str) -> DataFrame:
-    return plan.claims_by_provider(claims_from(spark, location))
+def claims_by_provider(spark: SparkSession, location: str,
+                       claims_table: str | None = None) -> DataFrame:
+    return plan.claims_by_provider(claims_input(spark, location, claims_table))
 
 
-def monthly_invoicing(spark: SparkSession, location: str) -> DataFrame:
-    return plan.monthly_invoicing(claims_from(spark, location))
+def monthly_invoicing(spark: SparkSession, location: str,
+                      claims_table: str | None = None) -> DataFrame:
+    return plan.monthly_invoicing(claims_input(spark, location, claims_table))
 
 
-def claims_by_service_type(spark: SparkSession, location: str) -> DataFrame:
-    return plan.claims_by_service_type(claims_from(spark, location))
+def claims_by_service_type(spark: SparkSession, location: str,
+                           claims_table: str | None = None) -> DataFrame:
+    return plan.claims_by_service_type(claims_input(spark, location, claims_table))
 
 
-def top_billed_items(spark: SparkSession, location: str) -> DataFrame:
-    return plan.top_billed_items(claims_from(spark, location), 20)
+def top_billed_items(spark: SparkSession, location: str,
+                     claims_table: str | None = None) -> DataFrame:
+    return plan.top_billed_items(claims_input(spark, location, claims_table), 20)
 
 
-def card_mix(spark: SparkSession, location: str) -> DataFrame:
-    return plan.card_mix(claims_from(spark, location))
+def card_mix(spark: SparkSession, location: str,
+             claims_table: str | None = None) -> DataFrame:
+    return plan.card_mix(claims_input(spark, location, claims_table))
 
 
-def provider_monthly_trend(spark: SparkSession, location: str) -> DataFrame:
-    return plan.provider_monthly_trend(claims_from(spark, location))
+def provider_monthly_trend(spark: SparkSession, location: str,
+                           claims_table: str | None = None) -> DataFrame:
+    return plan.provider_monthly_trend(claims_input(spark, location, claims_table))
 
 
-def diagnosis_to_invoice_lag(spark: SparkSession, location: str) -> DataFrame:
-    return plan.diagnosis_to_invoice_lag(claims_from(spark, location))
+def diagnosis_to_invoice_lag(spark: SparkSession, location: str,
+                             claims_table: str | None = None) -> DataFrame:
+    return plan.diagnosis_to_invoice_lag(claims_input(spark, location, claims_table))
 
 
-def invoices_by_weekday(spark: SparkSession, location: str) -> DataFrame:
-    return plan.invoices_by_weekday(claims_from(spark, location))
+def invoices_by_weekday(spark: SparkSession, location: str,
+                        claims_table: str | None = None) -> DataFrame:
+    return plan.invoices_by_weekday(claims_input(spark, location, claims_table))
 
 
-def top_members_by_billed(spark: SparkSession, location: str) -> DataFrame:
-    return plan.top_members_by_billed(claims_from(spark, location), 100)
+def top_members_by_billed(spark: SparkSession, location: str,
+                          claims_table: str | None = None) -> DataFrame:
+    return plan.top_members_by_billed(claims_input(spark, location, claims_table), 100)
 
 
-def encounter_to_invoice_lag(spark: SparkSession, location: str) -> DataFrame:
-    return plan.encounter_to_invoice_lag(claims_from(spark, location))
+def encounter_to_invoice_lag(spark: SparkSession, location: str,
+                             claims_table: str | None = None) -> DataFrame:
+    return plan.encounter_to_invoice_lag(claims_input(spark, location, claims_table))
 
 
-def member_card_fanout(spark: SparkSession, location: str) -> DataFrame:
-    return plan.member_card_fanout(claims_from(spark, location))
+def member_card_fanout(spark: SparkSession, location: str,
+                       claims_table: str | None = None) -> DataFrame:
+    return plan.member_card_fanout(claims_input(spark, location, claims_table))
 
 
-def claims_by_card_status(spark: SparkSession, location: str) -> DataFrame:
-    return plan.claims_by_card_status(claims_from(spark, location))
+def claims_by_card_status(spark: SparkSession, location: str,
+                          claims_table: str | None = None) -> DataFrame:
+    return plan.claims_by_card_status(claims_input(spark, location, claims_table))

@@ -4,8 +4,6 @@ date localisation and the CSV exports."""
 from __future__ import annotations
 
 import csv
-import io
-import os
 
 import pytest
 

@@ -106,3 +106,10 @@ def test_exact_split_with_a_hot_key(spark):
         marked = exact_split(df, ["k"], 42, fraction).collect()
         assert len(marked) == 120
         assert sum(r.is_test for r in marked) == math.ceil(fraction * 120)
+
+
+def test_model_rows_equal_complete_feature_rows(spark, odd):
+    claims = claims_from(spark, odd)
+    via_features = plan.complete_rows(plan.feature_table(claims, keep=plan.ROW_KEY)).select(*plan.ROW_KEY)
+    direct = plan.model_rows(claims).select(*plan.ROW_KEY)
+    assert sorted(map(tuple, via_features.collect())) == sorted(map(tuple, direct.collect()))

@@ -8,8 +8,6 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from claimflow.jobs import beneficiaries as doc_jobs
-from claimflow.jobs import claims as claim_jobs
 from claimflow.plans import beneficiaries as docs_plan
 from claimflow.plans import changes as changes_plan
 from claimflow.plans import claims as claims_plan
