@@ -135,3 +135,22 @@ def test_timestamp_coercion(spark):
     import pytest
     with pytest.raises(Exception):
         bad.select(as_timestamp("t", "yyyy-MM-dd")).collect()
+
+
+def test_zone_rendering_ignores_session_zone(spark):
+    from claimflow.plans.beneficiaries import localized_dates
+
+    docs = spark.createDataFrame([
+        _doc("z1", '{"START_DATE": {"timestampValue": "2024-01-31T22:00:00Z"}}'),
+    ], "doc_id string, update_time timestamp, body string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for session_zone in ("America/Los_Angeles", "Asia/Kolkata", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", session_zone)
+            for zone, text in (("+03:00", "2024-02-01T01:00:00+03:00"),
+                               ("-05:30", "2024-01-31T16:30:00-05:30"),
+                               ("Europe/Berlin", "2024-01-31T23:00:00+01:00")):
+                row = localized_dates(docs, zone).first()
+                assert row.local_text == text, (session_zone, zone, row.local_text)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
