@@ -19,20 +19,44 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# Target bytes per shuffle partition when sizing from the input volume.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, minimum: int = 8) -> int:
+    """Shuffle partitions for a job reading ``input_bytes``.
+
+    Start with about one partition per 128 MiB of input: adaptive execution
+    merges small partitions after each shuffle, but cannot split ordinary
+    ones, so too few partitions would spill at scale.
+    """
+    return max(minimum, -(-input_bytes // PARTITION_BYTES))
+
 
 def build_session(master: str | None = None, app_name: str = "claimflow",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
+                  extra: dict[str, str] | None = None,
+                  shuffle_partitions: int | None = None) -> SparkSession:
+    """Create or reuse a session with the settings the jobs expect.
+
+    ``shuffle_partitions`` (see :func:`shuffle_partitions_for`) sets the
+    initial partition count of every shuffle; adaptive execution coalesces
+    from there.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    conf = dict(RECOMMENDED_CONF)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+        conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(shuffle_partitions)
+    for key, value in {**conf, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -154,3 +154,10 @@ def test_zone_rendering_ignores_session_zone(spark):
                 assert row.local_text == text, (session_zone, zone, row.local_text)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_shuffle_partitions_sizing():
+    from claimflow.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 819_200
