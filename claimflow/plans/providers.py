@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.sources.boards import (MAIN_BOARD, SECOND_BOARD, board_items, classify_fetches,
-                                      latest_fetch_ids)
+                                      has_boards, latest_fetch_ids)
 
 PROVIDER_COLUMNS = ["mondayapi_id", "mondayapi_code", "mondayapi_name"]
 
@@ -62,9 +62,7 @@ def provider_dimension_history(responses: DataFrame) -> DataFrame:
     by (board, code), so no task ever holds more than one code's history.
     """
     classified = classify_fetches(responses)
-    fetches = (classified.where(classified["reason"].isNull()
-                                | (classified["reason"] == "no_column_value"))
-               .select("board_id", "fetch_id", "fetched_at"))
+    fetches = classified.where(has_boards(classified)).select("board_id", "fetch_id", "fetched_at")
     # Position of each usable fetch in its board's sequence.  The ranking is
     # over fetch metadata only (a few columns per fetch).
     seq = fetches.withColumn(
