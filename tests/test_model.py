@@ -113,3 +113,16 @@ def test_model_rows_equal_complete_feature_rows(spark, odd):
     via_features = plan.complete_rows(plan.feature_table(claims, keep=plan.ROW_KEY)).select(*plan.ROW_KEY)
     direct = plan.model_rows(claims).select(*plan.ROW_KEY)
     assert sorted(map(tuple, via_features.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_group_split_training_keeps_lines_apart(spark, sf0001):
+    claims = claims_from(spark, sf0001)
+    model, prepared = plan.fit_price_model(claims, group_key="invoice_linesid", num_trees=4,
+                                           max_depth=3)
+    rows = prepared.select("invoice_linesid", "is_test").distinct().collect()
+    sides = {}
+    for r in rows:
+        sides.setdefault(r.invoice_linesid, set()).add(r.is_test)
+    assert all(len(v) == 1 for v in sides.values())
+    assert sum(1 for v in sides.values() if True in v) == math.ceil(0.2 * len(sides))
+    assert model.stages[-1].getNumTrees == 4
