@@ -104,6 +104,8 @@ def global_positions(df: DataFrame, position: str = "_position") -> DataFrame:
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy("_part")
                                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    # One row per partition of the materialised copy: bounded by its
+    # partition count, whatever the data volume.
     return (positioned.join(F.broadcast(offsets.select("_part", "_offset", "_first")), "_part")
             .withColumn(position, (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("long"))
             .drop("_part", "_pos", "_offset", "_first"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimflow.operators.joins import broadcast_if_small
 from claimflow.sources.boards import (MAIN_BOARD, SECOND_BOARD, board_items, classify_fetches,
                                       has_boards, latest_fetch_ids)
 
@@ -17,8 +18,8 @@ def latest_board_items(responses: DataFrame, board_id: int | None = MAIN_BOARD)
     if board_id is not None:
         classified = classified.where(F.col("board_id") == F.lit(board_id))
     latest = latest_fetch_ids(classified).select("fetch_id")
-    # The latest-fetch list holds one row per board: a proven-small side.
-    chosen = classified.join(F.broadcast(latest), "fetch_id", "left_semi")
+    # One row per board: broadcast once its size is confirmed.
+    chosen = classified.join(broadcast_if_small(latest), "fetch_id", "left_semi")
     return board_items(chosen)
 
 
