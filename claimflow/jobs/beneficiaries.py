@@ -85,19 +85,15 @@ def export_beneficiaries_with_key(spark: SparkSession, location: str,
                                 zone=EXPORT_ZONE)
 
 
-def resume_beneficiary_export(spark: SparkSession, location: str, cursor: str = "V",
-                              target: str | None = None) -> DataFrame:
-    """Finish an interrupted export: append the documents after ``cursor``.
+def resume_beneficiary_export(spark: SparkSession, location: str, target: str,
+                              cursor: str) -> DataFrame:
+    """Finish an interrupted export at ``target``.
 
-    Without ``target``, first writes the part an interrupted run would have
-    left (documents up to ``cursor``) to a new file, then resumes it.
+    ``cursor`` is the last doc_id already written; the kept documents after
+    it are appended in key order, without a second header, so the finished
+    file equals an uninterrupted export.  Returns the rows this run wrote.
     """
-    docs = _docs(spark, location)
-    if target is None:
-        target = work_path(spark, "beneficiaries_resumed") + ".csv"
-        before = plan.export_rows(docs).where(F.col("doc_id") <= F.lit(cursor))
-        export_csv(before, target, list(plan.EXPORT_FIELDS), order_by="doc_id")
-    return export_beneficiaries(docs, target, after=cursor)
+    return export_beneficiaries(_docs(spark, location), target, after=cursor)
 
 
 def capped_beneficiary_export(spark: SparkSession, location: str, page_size: int = PAGE_SIZE,

@@ -107,15 +107,14 @@ def test_resume_equals_uninterrupted(spark, location, tmp_path):
     docs = jobs._docs(spark, location)
     full = str(tmp_path / "full.csv")
     jobs.export_beneficiaries(docs, full)
-    resumed = jobs.resume_beneficiary_export(spark, location, cursor="V",
-                                             target=None)
-    assert resumed.columns == list(plan.EXPORT_FIELDS)
     part = str(tmp_path / "part.csv")
     from claimflow.sinks.csv_export import export_csv
     from pyspark.sql import functions as F
+    # The file an export stopped after document "V" would have left.
     export_csv(plan.export_rows(docs).where(F.col("doc_id") <= "V"), part, list(plan.EXPORT_FIELDS),
                "doc_id")
-    jobs.export_beneficiaries(docs, part, after="V")
+    resumed = jobs.resume_beneficiary_export(spark, location, part, cursor="V")
+    assert resumed.columns == list(plan.EXPORT_FIELDS)
     assert open(part, "rb").read() == open(full, "rb").read()
 
 
