@@ -78,3 +78,20 @@ def test_global_rank_is_sorted_position(spark, keys):
     df = spark.createDataFrame([(k,) for k in keys], "k long")
     ranked = {r.k: r.rank for r in global_rank(df, "k").collect()}
     assert ranked == {k: i for i, k in enumerate(sorted(keys))}
+
+
+def test_global_rank_across_many_partitions(spark):
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(0, 5000, 1, 7).selectExpr("(id * 7919) % 5003 AS k")
+        ranked = global_rank(df, "k")
+        assert ranked.rdd.getNumPartitions() > 1
+        rows = ranked.collect()
+        assert sorted(r.rank for r in rows) == list(range(5000))
+        assert all(a.k < b.k for a, b in zip(sorted(rows, key=lambda r: r.rank),
+                                             sorted(rows, key=lambda r: r.rank)[1:]))
+        marked = exact_split(spark.range(0, 3000, 1, 5).selectExpr("id % 40 AS k"), ["k"], 42, 0.3)
+        assert sum(r.is_test for r in marked.collect()) == 900
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
