@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.operators.changes import apply_changes
+from claimflow.plans import changes as plan
 from claimflow.session import work_path
 from claimflow.sinks.tables import replace_table
 from claimflow.sources.tables import read_table
@@ -21,3 +22,8 @@ def upsert_invoices(spark: SparkSession, location: str, target: str | None = Non
                            read_table(spark, location, "invoice_updates"))
     replace_table(merged, target)
     return spark.read.parquet(target)
+
+
+def change_feed_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Deliveries, changes, redeliveries, ids and late changes per operation."""
+    return plan.change_feed_summary(read_table(spark, location, "invoice_updates"))

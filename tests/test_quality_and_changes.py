@@ -42,6 +42,14 @@ def test_upsert(spark, location):
     assert df.count() == df.select("id").distinct().count()
 
 
+def test_change_feed_summary(spark, location):
+    df = changes.change_feed_summary(spark, location)
+    assert_same_bag(df, duck(location), changes_plan.CHANGE_FEED_SUMMARY_SQL,
+                    ["op", "deliveries", "changes", "redelivered", "ids", "late_changes"])
+    rows = df.collect()
+    assert all(r.changes <= r.deliveries and r.late_changes <= r.changes for r in rows)
+
+
 def test_upsert_is_idempotent_and_order_free(spark, sf0001):
     invoices = read_table(spark, sf0001, "invoices")
     feed = read_table(spark, sf0001, "invoice_updates")
