@@ -11,24 +11,35 @@ from claimflow.jobs.common import claims_from, providers_from
 from claimflow.plans import claims as plan
 from claimflow.plans.providers import quarantined_provider_items, rejected_board_responses
 from claimflow.session import work_path
-from claimflow.sinks.tables import count_rows, replace_catalog_table, replace_table, timed_replace
+from claimflow.sinks.tables import replace_catalog_table, replace_table, timed_replace
 from claimflow.sources.jdbc import read_jdbc, replace_jdbc_table
 from claimflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
-def refresh_claims(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+def refresh_claims(spark: SparkSession, location: str, target: str | None = None,
+                   catalog_table: str | None = None, buckets: int | None = None) -> DataFrame:
     """Full refresh: join the five sources, replace the claims table, report rows.
 
     ``target`` is the published table's location (a fresh folder under the
-    checkpoint directory if not given).  Returns the published table.
+    checkpoint directory if not given).  With ``catalog_table`` the table
+    is also registered under that name, bucketed by invoice id into
+    ``buckets`` (default: the shuffle partition count), so reports over it
+    group per invoice without shuffling the wide rows.  Returns the
+    published table.
     """
     target = target or work_path(spark, "claims")
-    replace_table(claims_from(spark, location), target)
-    rows = count_rows(spark, target)
-    log.info("Loaded %d rows into %s.", rows, target)
-    return spark.read.parquet(target)
+    claims = claims_from(spark, location)
+    if catalog_table is not None:
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        replace_catalog_table(claims, catalog_table, target, bucket_by="invoiceid", buckets=buckets)
+        published = spark.table(catalog_table)
+    else:
+        replace_table(claims, target)
+        published = spark.read.parquet(target)
+    log.info("Loaded %d rows into %s.", published.count(), catalog_table or target)
+    return published
 
 
 def refresh_claims_no_provider(spark: SparkSession, location: str, target: str | None = None,

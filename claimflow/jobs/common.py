@@ -32,9 +32,12 @@ def claims_from(spark: SparkSession, location: str, with_providers: bool = True)
 def claims_input(spark: SparkSession, location: str, claims_table: str | None = None) -> DataFrame:
     """The published claims table when given, else claims computed from the sources.
 
-    Dashboards in production read the published table (one join for all
-    reports); computing from the sources keeps a report self-contained.
+    ``claims_table`` is a catalog table name (read with its bucketing) or a
+    path.  Dashboards in production read the published table (one join for
+    all reports); computing from the sources keeps a report self-contained.
     """
-    if claims_table is not None:
+    if claims_table is None:
+        return claims_from(spark, location)
+    if "/" in claims_table or ":" in claims_table:
         return spark.read.parquet(claims_table)
-    return claims_from(spark, location)
+    return spark.table(claims_table)

@@ -32,15 +32,20 @@ def replace_table(df: DataFrame, target: str, fmt: str = "parquet",
 
 
 def replace_catalog_table(df: DataFrame, name: str, location: str | None = None,
-                          fmt: str = "parquet") -> None:
+                          fmt: str = "parquet", bucket_by: str | None = None,
+                          buckets: int | None = None) -> None:
     """Drop-and-recreate a catalog table from ``df`` (not atomic).
 
     With ``location`` the table's files live there (an external table);
-    otherwise in the warehouse.
+    otherwise in the warehouse.  With ``bucket_by`` and ``buckets`` the
+    table is hash-bucketed and sorted on that column, so later joins and
+    aggregates on it read the data already partitioned.
     """
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     writer = df.write.format(fmt).mode("overwrite")
+    if bucket_by is not None and buckets:
+        writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
     if location is not None:
         writer = writer.option("path", location)
     writer.saveAsTable(name)
