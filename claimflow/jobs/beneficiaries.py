@@ -27,6 +27,7 @@ def _docs(spark: SparkSession, location: str) -> DataFrame:
 
 
 def latest_beneficiary_docs(spark: SparkSession, location: str) -> DataFrame:
+    """Each landed document once, in its latest version."""
     return latest_versions(_docs(spark, location)).select("doc_id", "update_time", "body")
 
 
@@ -38,19 +39,23 @@ def load_beneficiaries(spark: SparkSession, location: str, target: str | None =
 
 
 def beneficiary_field_inventory(spark: SparkSession, location: str) -> DataFrame:
+    """Per top-level field: documents having it, holding null, and type keys seen."""
     return plan.field_inventory(_docs(spark, location))
 
 
 def localize_document_dates(spark: SparkSession, location: str, zone: str = EXPORT_ZONE) -> DataFrame:
+    """Top-level DATE timestamps of each document rendered in the export zone."""
     return plan.localized_dates(_docs(spark, location), zone)
 
 
 def beneficiary_page(spark: SparkSession, location: str, cursor: str | None = "M",
                      page_size: int = PAGE_SIZE) -> DataFrame:
+    """One key-ordered page of documents after a cursor key."""
     return plan.page_after(_docs(spark, location), cursor, page_size)
 
 
 def export_skipped_beneficiaries(spark: SparkSession, location: str) -> DataFrame:
+    """Documents the export's skip marker leaves out, with the kind of marker."""
     return plan.skipped_documents(_docs(spark, location))
 
 
