@@ -26,6 +26,7 @@ HELPERS = ("materialise_header",)
 
 
 def discover_jobs() -> dict[str, Callable]:
+    """Every public (spark, location, ...) function of the job and streaming modules, by name."""
     jobs: dict[str, Callable] = {}
     for package_name in PACKAGES:
         package = importlib.import_module(package_name)
@@ -52,6 +53,7 @@ def _value(text: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and print its result or row count."""
     parser = argparse.ArgumentParser(prog="claimflow", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job or report name")
     parser.add_argument("location", nargs="?", help="folder holding <table>.parquet per source")

@@ -29,6 +29,7 @@ def global_rank(df: DataFrame, order: str | Sequence[str], rank_col: str = "rank
 
 
 def seeded_hash(seed: int, keys: Sequence[str | Column]) -> Column:
+    """A 64-bit hash of the key columns that depends on ``seed``."""
     return F.xxhash64(F.lit(seed), *[F.col(k) if isinstance(k, str) else k for k in keys])
 
 

@@ -98,10 +98,12 @@ def local_path(path: str) -> str:
 
 
 def is_local(path: str) -> bool:
+    """Whether ``path`` is on the local file system."""
     return "://" not in path or path.startswith("file:")
 
 
 def ensure_dir(path: str) -> None:
+    """Create a local folder (no-op for other file systems)."""
     if is_local(path):
         os.makedirs(local_path(path), exist_ok=True)
 

@@ -57,6 +57,7 @@ def field_value(fields_col: Column, name: str) -> Column:
 
 
 def has_field(fields_col: Column, name: str) -> Column:
+    """Whether the document has field ``name`` (null or not)."""
     return F.map_contains_key(fields_col, F.lit(name))
 
 

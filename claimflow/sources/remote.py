@@ -107,11 +107,13 @@ class DocumentCollectionSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Register both data sources with the session."""
     spark.dataSource.register(BoardApiSource)
     spark.dataSource.register(DocumentCollectionSource)
 
 
 def read_boards(spark: SparkSession, boards: list[int], transport: str, **options: str) -> DataFrame:
+    """Fetch the given boards in parallel, one partition per board."""
     register(spark)
     return (spark.read.format("board_api").option("boards", ",".join(map(str, boards)))
             .option("transport", transport).options(**options).load())
@@ -119,6 +121,7 @@ def read_boards(spark: SparkSession, boards: list[int], transport: str, **option
 
 def read_collection(spark: SparkSession, transport: str, boundaries: list[str] = (),
                     page_size: int = 50_000, **options: str) -> DataFrame:
+    """Read a document collection in parallel key ranges, paging inside each."""
     register(spark)
     return (spark.read.format("document_collection").option("transport", transport)
             .option("boundaries", ",".join(boundaries)).option("page_size", str(page_size))

@@ -22,6 +22,7 @@ from claimflow.streaming.sources import read_stream, run_available
 def stream_provider_board(spark: SparkSession, location: str, root: str | None = None,
                           board_id: int = MAIN_BOARD,
                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the providers table current as board fetches land; returns the table."""
     root = root or work_path(spark, "stream_providers")
     providers_path, source_path = f"{root}/providers", f"{root}/source_fetch"
     rejected_path, quarantine_path = f"{root}/rejected_fetches", f"{root}/quarantined_items"
