@@ -4,12 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimflow.llm.decontamination import benchmark_matches
 from claimflow.llm.packing import pack_documents
+from claimflow.llm.simhash import near_duplicate_groups
 from claimflow.llm.storage import read_corpus
 from claimflow.llm.tokens import default_tokenizer, tokenizer_bytes
+from claimflow.llm.toxicity import held_out, score_toxicity, toxicity_model
 
 
 def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
     """Every document packed into sequences of 2,048 token ids, one row per piece."""
     docs = read_corpus(spark, location, "documents", "doc_id", "text")
     return pack_documents(docs, tokenizer_bytes(default_tokenizer()))
+
+
+def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return near_duplicate_groups(read_corpus(spark, location, "documents", "doc_id", "text"))
+
+
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw the held-out quarter."""
+    docs = read_corpus(spark, location, "documents", "doc_id", "text")
+    scored = score_toxicity(docs, toxicity_model(docs, read_corpus(spark, location, "labels", "doc_id", "toxic")))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def benchmark_passages(spark: SparkSession, location: str) -> DataFrame:
+    """Documents that repeat a benchmark item, with the best matching window."""
+    return benchmark_matches(read_corpus(spark, location, "documents", "doc_id", "text"),
+                             read_corpus(spark, location, "benchmark", "item_id", "text"))

@@ -29,9 +29,10 @@ class Words:
     vocabulary: pa.Array
     offsets: np.ndarray
 
-    def hashes(self, seed: int = 0) -> np.ndarray:
-        """A 64-bit hash per word of the batch."""
-        own = np.fromiter(map(xxhash.xxh64_intdigest, self.vocabulary.to_pylist(), repeat(seed)),
+    def hashes(self, seed: int = 0, strip: str = "") -> np.ndarray:
+        """A 64-bit hash per word of the batch, without the characters of ``strip`` at its ends."""
+        words = pc.utf8_trim(self.vocabulary, strip) if strip else self.vocabulary
+        own = np.fromiter(map(xxhash.xxh64_intdigest, words.to_pylist(), repeat(seed)),
                           np.uint64, len(self.vocabulary))
         return own[self.codes]
 
