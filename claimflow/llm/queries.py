@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimflow.llm.decontamination import benchmark_matches
 from claimflow.llm.packing import pack_documents
+from claimflow.llm.secrets import secret_spans, spans_text, train_tagger
 from claimflow.llm.simhash import near_duplicate_groups
 from claimflow.llm.storage import read_corpus
 from claimflow.llm.tokens import default_tokenizer, tokenizer_bytes
@@ -34,3 +36,14 @@ def benchmark_passages(spark: SparkSession, location: str) -> DataFrame:
     """Documents that repeat a benchmark item, with the best matching window."""
     return benchmark_matches(read_corpus(spark, location, "documents", "doc_id", "text"),
                              read_corpus(spark, location, "benchmark", "item_id", "text"))
+
+
+def secrets(spark: SparkSession, location: str) -> DataFrame:
+    """Secrets in every document: counts per pattern, a digest of the pattern spans, and all spans."""
+    docs = read_corpus(spark, location, "documents", "doc_id", "text")
+    found = secret_spans(docs, train_tagger(docs))
+    by_pattern = F.filter("spans", lambda s: s["kind"] != "tagged")
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(spans_text(by_pattern), 256).alias("base_sha256"),
+                        spans_text(F.col("spans")).alias("spans"))
