@@ -167,48 +167,56 @@ def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(values - top).sum(axis=axis)) + top.squeeze(axis)
 
 
-def fit_tagger(windows: np.ndarray, labels: np.ndarray, files: np.ndarray, rounds: int = 80,
-               rate: float = 0.5, decay: float = 1e-6) -> Tagger:
-    """Maximise the likelihood of labelled word windows by gradient steps with per-weight rates.
-
-    ``windows`` holds the features of each window's words and one neighbour
-    on either side (-1 beyond the text); ``labels`` -1 marks places beyond it.
-    """
+def _gradient(word: np.ndarray, file: np.ndarray, steps: np.ndarray, windows: np.ndarray, labels: np.ndarray,
+              files: np.ndarray) -> np.ndarray:
+    """Gradient of the mean log-likelihood of labelled windows, by the forward-backward recursions."""
     count, length = labels.shape
-    size = [3 * (_FEATURES + 1) * 3, _FILE_FEATURES * 3, 9]
-    weights, squares = np.zeros(sum(size)), np.full(sum(size), 1e-8)
     roles = np.stack([windows[:, 1:-1], windows[:, :-2], windows[:, 2:]], axis=2)
     roles = np.where(roles < 0, _FEATURES, roles) + np.arange(3)[None, None, :, None] * (_FEATURES + 1)
     roles = roles.reshape(count, length, -1)
     real = labels >= 0
     gold = np.eye(3)[np.maximum(labels, 0)] * real[..., None]
     both = real[:, 1:] & real[:, :-1]
-    gold_steps = np.einsum("nta,ntb->ab", gold[:, :-1], gold[:, 1:])
+    scores = (word[roles].sum(axis=2) + file[files].sum(axis=1)[:, None]) * real[..., None]
+    moves = np.where(both[..., None, None], steps, 0.0)
+    forward, backward = np.empty_like(scores), np.zeros_like(scores)
+    forward[:, 0] = scores[:, 0]
+    for k in range(1, length):
+        forward[:, k] = _log_sum(forward[:, k - 1, :, None] + moves[:, k - 1], 1) + scores[:, k]
+    for k in range(length - 1, 0, -1):
+        backward[:, k - 1] = _log_sum(moves[:, k - 1] + (scores[:, k] + backward[:, k])[:, None], 2)
+    total = _log_sum(forward[:, -1], 1)
+    error = gold - np.exp(forward + backward - total[:, None, None]) * real[..., None]
+    pairs = np.exp(forward[:, :-1, :, None] + moves + (scores + backward)[:, 1:, None]
+                   - total[:, None, None, None]) * both[..., None, None]
+    per_feature = np.repeat(error.reshape(-1, 3), roles.shape[2], axis=0)
+    per_file = np.repeat(error.sum(axis=1), files.shape[1], axis=0)
+    return np.concatenate([
+        np.stack([np.bincount(roles.ravel(), per_feature[:, y], len(word)) for y in range(3)], axis=1).ravel(),
+        np.stack([np.bincount(files.ravel(), per_file[:, y], len(file)) for y in range(3)], axis=1).ravel(),
+        (np.einsum("nta,ntb->ab", gold[:, :-1], gold[:, 1:]) - pairs.sum(axis=(0, 1))).ravel()]) / count
+
+
+def fit_tagger(windows: np.ndarray, labels: np.ndarray, files: np.ndarray, rounds: int = 150,
+               windows_per_round: int = 2048, rate: float = 0.5, decay: float = 1e-6) -> Tagger:
+    """Maximise the likelihood of labelled word windows by gradient steps with per-weight rates.
+
+    Each round takes a seeded random choice of windows.
+
+    ``windows`` holds the features of each window's words and one neighbour
+    on either side (-1 beyond the text); ``labels`` -1 marks places beyond it.
+    """
+    sizes = np.cumsum([3 * (_FEATURES + 1) * 3, _FILE_FEATURES * 3, 9])
+    weights, squares = np.zeros(sizes[-1]), np.full(sizes[-1], 1e-8)
+    rng = np.random.default_rng(0)
     for _ in range(rounds):
-        word, file, steps = np.split(weights, np.cumsum(size)[:-1])
-        word, file, steps = word.reshape(-1, 3), file.reshape(-1, 3), steps.reshape(3, 3)
-        scores = (word[roles].sum(axis=2) + file[files].sum(axis=1)[:, None]) * real[..., None]
-        moves = np.where(both[..., None, None], steps, 0.0)
-        forward, backward = np.empty_like(scores), np.zeros_like(scores)
-        forward[:, 0] = scores[:, 0]
-        for k in range(1, length):
-            forward[:, k] = _log_sum(forward[:, k - 1, :, None] + moves[:, k - 1], 1) + scores[:, k]
-        for k in range(length - 1, 0, -1):
-            backward[:, k - 1] = _log_sum(moves[:, k - 1] + (scores[:, k] + backward[:, k])[:, None], 2)
-        total = _log_sum(forward[:, -1], 1)
-        error = gold - np.exp(forward + backward - total[:, None, None]) * real[..., None]
-        pairs = np.exp(forward[:, :-1, :, None] + moves + (scores + backward)[:, 1:, None]
-                       - total[:, None, None, None]) * both[..., None, None]
-        flat = roles.reshape(-1)
-        per_feature = np.repeat(error.reshape(-1, 3), roles.shape[2], axis=0)
-        per_file = np.repeat(error.sum(axis=1), files.shape[1], axis=0)
-        gradient = np.concatenate([
-            np.stack([np.bincount(flat, per_feature[:, y], len(word)) for y in range(3)], axis=1).ravel(),
-            np.stack([np.bincount(files.ravel(), per_file[:, y], _FILE_FEATURES) for y in range(3)], axis=1).ravel(),
-            (gold_steps - pairs.sum(axis=(0, 1))).ravel()]) / count - decay * weights
+        chosen = rng.permutation(len(labels))[:windows_per_round]
+        word, file, steps = np.split(weights, sizes[:-1])
+        gradient = _gradient(word.reshape(-1, 3), file.reshape(-1, 3), steps.reshape(3, 3),
+                             windows[chosen], labels[chosen], files[chosen]) - decay * weights
         squares += gradient ** 2
         weights += rate * gradient / np.sqrt(squares)
-    word, file, steps = np.split(weights, np.cumsum(size)[:-1])
+    word, file, steps = np.split(weights, sizes[:-1])
     return Tagger(word.reshape(3, _FEATURES + 1, 3), file.reshape(-1, 3), steps.reshape(3, 3))
 
 
