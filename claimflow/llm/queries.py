@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm.decontamination import benchmark_matches
+from claimflow.llm.licences import licence_matches
+from claimflow.llm.matrices import write_token_matrices
+from claimflow.llm.neighbours import nearest_neighbours
 from claimflow.llm.packing import pack_documents
 from claimflow.llm.secrets import secret_spans, spans_text, train_tagger
+from claimflow.llm.sharding import interleaved_shards
 from claimflow.llm.simhash import near_duplicate_groups
 from claimflow.llm.storage import read_corpus
 from claimflow.llm.tokens import default_tokenizer, tokenizer_bytes
 from claimflow.llm.toxicity import held_out, score_toxicity, toxicity_model
+from claimflow.llm.warc import archive_pages, archived_records
 
 
 def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
@@ -47,3 +52,34 @@ def secrets(spark: SparkSession, location: str) -> DataFrame:
               for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(spans_text(by_pattern), 256).alias("base_sha256"),
                         spans_text(F.col("spans")).alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth vector."""
+    found = nearest_neighbours(read_corpus(spark, location, "embeddings", "vec_id", "embedding"), "vec_id % 20 = 0")
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def token_matrices(spark: SparkSession, location: str) -> DataFrame:
+    """Token ids of every document written as packed matrices; one row per segment."""
+    return write_token_matrices(read_corpus(spark, location, "documents", "doc_id", "text"),
+                                tokenizer_bytes(default_tokenizer()))
+
+
+def archived_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Every page written to WARC archives, as read back from them."""
+    return archived_records(archive_pages(read_corpus(spark, location, "pages", "page_id", "url", "html")))
+
+
+def mixture_shards(spark: SparkSession, location: str) -> DataFrame:
+    """All documents dealt into 40 shards of equal row counts that have the corpus mixture of sources."""
+    docs = read_corpus(spark, location, "documents", "doc_id", "source", "text").select(
+        "doc_id", "source", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
+        F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"))
+    return interleaved_shards(docs, 40).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
+                                               "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def declared_licences(spark: SparkSession, location: str) -> DataFrame:
+    """Licences that documents declare, with the share of the notice's words that aligned."""
+    return licence_matches(read_corpus(spark, location, "documents", "doc_id", "text"))
