@@ -48,7 +48,7 @@ def secrets(spark: SparkSession, location: str) -> DataFrame:
     docs = read_corpus(spark, location, "documents", "doc_id", "text")
     found = secret_spans(docs, train_tagger(docs))
     by_pattern = F.filter("spans", lambda s: s["kind"] != "tagged")
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == F.lit(kind))).cast("long").alias(f"n_{kind}")
               for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(spans_text(by_pattern), 256).alias("base_sha256"),
                         spans_text(F.col("spans")).alias("spans"))
