@@ -212,10 +212,23 @@ def nearest_neighbours(embeddings: DataFrame, is_query: str, k: int = 20, recall
                 continue
             reached = [tree.best_first(q, visits) for q in _matrix(batch.column("vector"), dimensions)]
             ids = np.repeat(np.asarray(batch.column("vec_id")), [len(r) for r in reached])
-            yield pa.record_batch([pa.array(ids), pa.array(np.concatenate(reached).astype(np.int64))],
-                                  names=["query_id", "leaf"])
-
-    visited = saved(queries.mapInArrow(visit, "query_id long, leaf long"), "visits")
+            yield pa.record_batch([pa.array(ids), pa.array(np.concatenate(reached).astype(np.int64)),
+                                   pa.array(np.concatenate([np.arange(len(r)) for r in reached]))],
+                                  names=["query_id", "leaf", "step"])
+
+    visited = saved(queries.mapInArrow(visit, "query_id long, leaf long, step long"), "visits")
+    asked = queries.withColumnRenamed("vec_id", "query_id")
+    first = saved(_best(_compared(asked.withColumn("bound", F.lit(float("-inf"))), dealt,
+                                  visited.where("step = 0"), dimensions, k), k).drop("rank"), "first-leaf")
+    # What the best leaf offers bounds a query's last place; other leaves report only what reaches it.
+    bounds = first.groupBy("query_id").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).alias("bound"))
+    bounded = asked.join(bounds, "query_id", "left").withColumn("bound", F.coalesce("bound", F.lit(float("-inf"))))
+    rest = _compared(bounded, dealt, visited.where("step > 0"), dimensions, k)
+    return _best(first.unionByName(rest), k).select("query_id", "rank", "vec_id", "score")
+
+
+def _compared(asked: DataFrame, dealt: DataFrame, visited: DataFrame, dimensions: int, k: int) -> DataFrame:
+    """The best vectors of every visited leaf for each query, if their score reaches the query's bound."""
     # One row per leaf, so both counts fit every task.
     sizes = F.broadcast(dealt.groupBy("leaf").count().withColumnRenamed("count", "_vectors").join(
         visited.groupBy("leaf").count().withColumnRenamed("count", "_queries"), "leaf"))
@@ -227,19 +240,20 @@ def nearest_neighbours(embeddings: DataFrame, is_query: str, k: int = 20, recall
                 .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), groups(f"_{other}") - 1)))
                 .drop("_vectors", "_queries"))
 
-    left = cut(visited.join(queries.withColumnRenamed("vec_id", "query_id"), "query_id"), "query_id",
-               "queries", "vectors")
+    left = cut(visited.select("query_id", "leaf").join(asked, "query_id"), "query_id", "queries", "vectors")
     right = cut(dealt, "vec_id", "vectors", "queries")
 
-    def compare(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        none = not asked.num_rows or not stored.num_rows
-        ids, own = np.asarray(asked["query_id"]), np.asarray(stored["vec_id"])
-        who, where, scores = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)) if none else top_scores(
-            _matrix(asked["vector"].combine_chunks(), dimensions), ids,
-            _matrix(stored["vector"].combine_chunks(), dimensions), own, k)
-        return pa.table({"query_id": ids[who], "vec_id": own[where], "score": scores})
+    def compare(some: pa.Table, stored: pa.Table) -> pa.Table:
+        ids, own = np.asarray(some["query_id"]), np.asarray(stored["vec_id"])
+        if len(ids) and len(own):
+            who, where, scores = top_scores(_matrix(some["vector"].combine_chunks(), dimensions), ids,
+                                            _matrix(stored["vector"].combine_chunks(), dimensions), own, k)
+            kept = scores >= np.asarray(some["bound"])[who]
+            ids, own, scores = ids[who[kept]], own[where[kept]], scores[kept]
+        else:
+            ids, own, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        return pa.table({"query_id": ids, "vec_id": own, "score": scores})
 
     keys = ["leaf", "vectors", "queries"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
         compare, "query_id long, vec_id long, score double")
-    return _best(found, k).select("query_id", "rank", "vec_id", "score")
