@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.plans.claims import enrich_claims
 from claimflow.plans.providers import load_providers
+from claimflow.session import checkpointed
 from claimflow.sources.tables import read_table
 
 
@@ -16,7 +17,7 @@ def providers_from(spark: SparkSession, location: str) -> DataFrame:
     the broadcast lookup and the join itself read the same small table
     instead of parsing every response body twice.
     """
-    return load_providers(read_table(spark, location, "board_responses")).checkpoint(eager=True)
+    return checkpointed(load_providers(read_table(spark, location, "board_responses")))
 
 
 def claims_from(spark: SparkSession, location: str, with_providers: bool = True) -> DataFrame:

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimflow.session import checkpointed
+
 def global_rank(df: DataFrame, order: str | Sequence[str], rank_col: str = "rank") -> DataFrame:
     """Add a 0-based ``rank_col`` in ``order`` (ascending; keys must be unique).
 
@@ -96,7 +98,7 @@ def global_positions(df: DataFrame, position: str = "_position") -> DataFrame:
     No ordering key is needed (rows are interchangeable); the copy makes the
     numbering stable between the counting pass and the numbering pass.
     """
-    fixed = df.checkpoint(eager=True)
+    fixed = checkpointed(df)
     positioned = (fixed.withColumn("_part", F.spark_partition_id())
                   .withColumn("_pos", F.monotonically_increasing_id()))
     per_part = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),

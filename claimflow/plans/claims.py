@@ -104,6 +104,20 @@ def join_losses(invoices: DataFrame, invoice_lines: DataFrame, encounters: DataF
     return out
 
 
+def version_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Invoices whose claims rows are not the same bag in two versions of the claims table.
+
+    Each version's equal rows are counted before the two meet, so copies cost one row.
+    """
+    signed = old.withColumn("_old", F.lit(1)).withColumn("_new", F.lit(0)).unionByName(
+        new.withColumn("_old", F.lit(0)).withColumn("_new", F.lit(1)))
+    rows = signed.groupBy(*old.columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+    return (rows.groupBy("invoiceid").agg(F.sum("_old").alias("old_rows"), F.sum("_new").alias("new_rows"),
+                                          F.max(F.col("_old") != F.col("_new")).alias("_differs"))
+            .where("_differs").select("invoiceid", "old_rows", "new_rows", F.expr(
+                "CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed' ELSE 'changed' END").alias("change")))
+
+
 # Reference SQL (DuckDB): the claims table over the raw tables, with the
 # providers table available as ``providers``.
 ENRICHED_CLAIMS_SQL = """

@@ -80,7 +80,7 @@ def provider_dimension_history(responses: DataFrame) -> DataFrame:
               .withColumn("next_seq", F.lead("fetch_seq").over(by_code))
               .withColumn("starts", F.col("prev_seq").isNull()
                           | (F.col("prev_seq") != F.col("fetch_seq") - 1)
-                          | (F.col("prev_name") != F.col("mondayapi_name"))))
+                          | ~F.col("prev_name").eqNullSafe(F.col("mondayapi_name"))))
     periods = (marked
                .withColumn("period", F.sum(F.col("starts").cast("int")).over(
                    by_code.rowsBetween(Window.unboundedPreceding, Window.currentRow)))

@@ -36,9 +36,10 @@ def invalid_invoice_lines(invoice_lines: DataFrame, invoices: DataFrame) -> Data
 def members_without_cards(encounters: DataFrame, cards: DataFrame) -> DataFrame:
     """Members with encounters but no card, with their encounter rows."""
     members = cards.select(F.col("beneficiary_id").alias("member_id")).distinct()
-    return (encounters.where(F.col("member_id").isNotNull())
-            .join(members, "member_id", "left_anti")
-            .groupBy("member_id").agg(F.count(F.lit(1)).alias("encounters")))
+    # Counted before the join, so a member with many encounters is one row in it.
+    counted = (encounters.where(F.col("member_id").isNotNull())
+               .groupBy("member_id").agg(F.count(F.lit(1)).alias("encounters")))
+    return counted.join(members, "member_id", "left_anti")
 
 
 def line_provider_mismatch(invoice_lines: DataFrame, invoices: DataFrame) -> DataFrame:

@@ -62,12 +62,20 @@ BENEFICIARY_DOCS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+INVOICE_PAYMENTS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("invoice_id", T.LongType()),
+    T.StructField("paid_on", T.DateType()),
+    T.StructField("amount", T.DecimalType(12, 2)),
+])
+
 SOURCES = {
     "invoices": INVOICES,
     "invoice_lines": INVOICE_LINES,
     "encounters": ENCOUNTERS,
     "cards": CARDS,
     "invoice_updates": INVOICE_UPDATES,
+    "invoice_payments": INVOICE_PAYMENTS,
     "board_responses": BOARD_RESPONSES,
     "beneficiary_docs": BENEFICIARY_DOCS,
 }

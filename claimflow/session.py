@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job relies on: AQE to re-plan joins and coalesce partitions at
 # run time, skew-join splitting for hot keys, UTC for timestamps, ANSI casts.
@@ -73,6 +73,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="claimflow-checkpoints-")
     sc.setCheckpointDir(configured)
@@ -80,6 +82,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the session's checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique location below the checkpoint folder for one run."""
     root = checkpoint_root(spark)

@@ -23,6 +23,9 @@ def replace_table(df: DataFrame, target: str, fmt: str = "parquet",
     With ``partition_by`` every partition is rewritten, including ones whose
     rows are gone, so the table holds exactly ``df``.
     """
+    if partition_by:
+        # Few files per partition: rows meet in tasks by partition, large ones in several.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "static")
     for key, value in (options or {}).items():
         writer = writer.option(key, value)

@@ -71,15 +71,13 @@ def exploded_fields(docs: DataFrame) -> DataFrame:
 def format_in_zone(ts: Column, zone: str, separator: str = "T") -> Column:
     """Render an instant in ``zone`` as ``YYYY-MM-DD<sep>HH:MM:SS+HH:MM``.
 
-    The wall clock is derived without the session time zone: the instant's
-    wall clock in the session zone (a TIMESTAMP_NTZ) is converted to
-    ``zone``, and the offset is the shift ``from_utc_timestamp`` applies.
+    The wall clock is counted from the epoch in UTC, so the session's time
+    zone and its daylight saving play no part.
     """
-    from pyspark.sql import SparkSession
-
-    session_zone = SparkSession.active().conf.get("spark.sql.session.timeZone")
-    local = F.convert_timezone(F.lit(session_zone), F.lit(zone), ts.cast("timestamp_ntz"))
-    offset = F.unix_timestamp(F.from_utc_timestamp(ts, zone)) - F.unix_timestamp(ts)
+    wall_seconds = F.unix_seconds(F.from_utc_timestamp(ts, zone))
+    local = (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+             + F.make_dt_interval(secs=wall_seconds.cast("decimal(18,6)")))
+    offset = wall_seconds - F.unix_seconds(ts)
     magnitude = F.abs(offset)
     sign = F.when(offset < 0, F.lit("-")).otherwise(F.lit("+"))
     hours = F.lpad(F.floor(magnitude / 3600).cast("string"), 2, "0")

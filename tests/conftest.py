@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from claimflow.session import build_session
 
 TABLES = ["invoices", "invoice_lines", "encounters", "cards", "invoice_updates",
-          "board_responses", "beneficiary_docs"]
+          "board_responses", "beneficiary_docs", "invoice_payments"]
 
 
 def data_dir() -> str:

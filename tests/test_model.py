@@ -38,14 +38,13 @@ def test_features(spark, location):
     assert_same_bag(df, duck(location), sql, plan.FEATURE_COLUMNS + ["price"])
 
 
-def test_string_indexer_codes_equal_vocabularies(spark, sf001):
+def test_unseen_and_null_categories_take_the_last_code(spark, sf001):
     claims = claims_from(spark, sf001)
-    encoders = plan.feature_pipeline().fit(claims)
-    indexer = encoders.stages[1]
-    vocab = {(r.column, r.value): r.code for r in plan.label_vocabularies(claims).collect()}
-    for column, labels in zip(plan.CATEGORY_COLUMNS, indexer.labelsArray):
-        for code, value in enumerate(labels):
-            assert vocab[(column, value)] == code
+    vocab = plan.label_vocabularies(claims.where("card_type = 'SMART'"))
+    known = vocab.where("column = 'card_type' AND value IS NOT NULL").count()
+    codes = {(r.original, r.card_type) for r in plan.encode(
+        claims.withColumn("original", F.col("card_type")), vocab).select("original", "card_type").distinct().collect()}
+    assert known == 1 and ("SMART", 0) in codes and (None, 1) in codes and ("PAPER", 1) in codes
 
 
 def test_split_is_exact_and_stable(spark, sf001):
@@ -82,13 +81,16 @@ def test_train_and_score(spark, sf0001, tmp_path):
     model = PipelineModel.load(f"{path}/pipeline")
     assert model.stages[-1].getNumTrees == 128
     assert len(model.stages[-1].featureImportances) == 13
+    shares = {r.feature: r.importance for r in jobs.model_feature_importance(spark, sf0001, path).collect()}
+    assert list(shares) == plan.FEATURE_COLUMNS and abs(sum(shares.values()) - 1) < 1e-9
     scored = jobs.score_claim_prices(spark, sf0001, path)
     train_prices = spark.read.parquet(f"{path}/claims").agg(F.min("price"), F.max("price")).first()
     bounds = scored.agg(F.min("predicted_price"), F.max("predicted_price")).first()
     assert float(train_prices[0]) <= bounds[0] <= bounds[1] <= float(train_prices[1])
     # The same row gets the same prediction whatever it is scored with.
     one = scored.orderBy("invoice_linesid", "parquetsid").first()
-    alone = plan.score(model, claims_from(spark, sf0001).where(
+    vocabularies = spark.read.parquet(f"{path}/vocabularies")
+    alone = plan.score(model, vocabularies, claims_from(spark, sf0001).where(
         (F.col("invoice_linesid") == one.invoice_linesid) & (F.col("parquetsid") == one.parquetsid))).first()
     assert alone.predicted_price == one.predicted_price
 
@@ -117,7 +119,7 @@ def test_model_rows_equal_complete_feature_rows(spark, odd):
 
 def test_group_split_training_keeps_lines_apart(spark, sf0001):
     claims = claims_from(spark, sf0001)
-    model, prepared = plan.fit_price_model(claims, group_key="invoice_linesid", num_trees=4,
+    model, prepared = plan.fit_price_model(claims, plan.label_vocabularies(claims), group_key="invoice_linesid", num_trees=4,
                                            max_depth=3)
     rows = prepared.select("invoice_linesid", "is_test").distinct().collect()
     sides = {}

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -98,6 +99,49 @@ def test_incremental_refresh(spark, sf001, tmp_path):
     assert sorted(map(tuple, again.collect()), key=repr) == before
 
 
+def test_restart_with_other_partitions_and_late_invoices(spark, sf001, tmp_path):
+    """Without broadcasts, as at scale: a restart joins every later line, whatever the partition count."""
+    src = landing(sf001, str(tmp_path / "land"), "invoice_lines", 2, sort_by="invoice_id", first=1)
+    early = pq.read_table(os.path.join(src, "invoice_lines.parquet"))["invoice_id"]
+    invoices = pq.read_table(os.path.join(sf001, "invoices.parquet"))
+    known = os.path.join(src, "invoices.parquet", "part-000.parquet")
+    pq.write_table(invoices.filter(pc.is_in(invoices["id"], early.combine_chunks())), known)
+    root = str(tmp_path / "run")
+    before = {key: spark.conf.get(key) for key in ("spark.sql.shuffle.partitions", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        stream_claims.stream_enrich_claims(spark, src, root)
+        pq.write_table(invoices, known)
+        land(sf001, src, "invoice_lines", 2, sort_by="invoice_id")
+        spark.conf.set("spark.sql.shuffle.partitions", 3)
+        df = stream_claims.stream_enrich_claims(spark, src, root)
+        assert_same_bag(df, duck(sf001), CLAIMS_SQL)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_incremental_refresh_takes_late_lines(spark, sf001, tmp_path):
+    src = landing(sf001, str(tmp_path / "land"), "invoice_lines", 4, sort_by="quantity", first=2)
+    os.remove(os.path.join(src, "invoice_updates.parquet", "part-000.parquet"))
+    land(sf001, src, "invoice_updates", 2, sort_by="id", first=1)
+    root = str(tmp_path / "run")
+    stream_claims.refresh_claims_incremental(spark, src, root, buckets=8)
+    land(sf001, src, "invoice_lines", 4, sort_by="quantity")
+    land(sf001, src, "invoice_updates", 2, sort_by="id")
+    # The number of buckets is that of the first run.
+    df = stream_claims.refresh_claims_incremental(spark, src, root, buckets=5)
+    assert_same_bag(df, duck(sf001), incremental_sql())
+
+
+def test_compare_versions(spark):
+    old = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "x"), (4, "x")], "invoiceid long, status string")
+    new = spark.createDataFrame([(1, "a"), (2, None), (3, "X"), (5, "x")], "invoiceid long, status string")
+    got = {tuple(r) for r in claims_plan.version_differences(old, new).collect()}
+    assert got == {(1, 2, 1, "changed"), (3, 1, 1, "changed"), (4, 1, 0, "removed"), (5, 0, 1, "added")}
+    assert claims_plan.version_differences(old, old).collect() == []
+
+
 def test_export_stream(spark, odd, tmp_path):
     src = landing(odd, str(tmp_path / "land"), "beneficiary_docs", 3, sort_by="update_time",
                   descending=True)
