@@ -15,6 +15,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 import sys
 from collections.abc import Callable
@@ -71,6 +72,9 @@ def main(argv: list[str] | None = None) -> int:
     params = dict(p.split("=", 1) for p in args.param)
     from claimflow.session import build_session
 
+    # Jobs report rows and load times as information.
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("claimflow").setLevel(logging.INFO)
     spark = build_session(args.master)
     result = jobs[args.job](spark, args.location, **{k: _value(v) for k, v in params.items()})
     if args.show:
