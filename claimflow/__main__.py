@@ -6,7 +6,7 @@
 
 Every public function of ``claimflow.jobs.*`` and ``claimflow.streaming.*``
 that takes ``(spark, location, ...)`` is a job; ``--param name=value``
-passes its keyword arguments (numbers are converted).  Without ``--show``
+passes its keyword arguments (lists with commas between).  Without ``--show``
 the job runs to completion and the row count of its result is printed.
 """
 
@@ -44,13 +44,18 @@ def discover_jobs() -> dict[str, Callable]:
     return jobs
 
 
-def _value(text: str):
-    for convert in (int, float):
-        try:
-            return convert(text)
-        except ValueError:
-            pass
-    return text
+def convert(job: Callable, name: str, text: str):
+    """The value of parameter ``name``, in the type that ``job`` declares for it.
+
+    Settings that a job passes on undeclared (such as the forest's) are numbers.
+    """
+    declared = inspect.signature(job).parameters.get(name)
+    kind = str(declared.annotation).split(" ")[0] if declared else "int"
+    if kind == "bool":
+        return text.lower() in ("true", "yes", "1")
+    if kind.startswith("Sequence"):
+        return text.split(",")
+    return {"int": int, "float": float}.get(kind, str)(text)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -76,7 +81,7 @@ def main(argv: list[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("claimflow").setLevel(logging.INFO)
     spark = build_session(args.master)
-    result = jobs[args.job](spark, args.location, **{k: _value(v) for k, v in params.items()})
+    result = jobs[args.job](spark, args.location, **{k: convert(jobs[args.job], k, v) for k, v in params.items()})
     if args.show:
         result.show(args.show, truncate=False)
     else:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from claimflow.plans import beneficiaries as plan
 from claimflow.session import work_path
 from claimflow.sinks.csv_export import export_csv
-from claimflow.sinks.tables import replace_table
+from claimflow.sinks.tables import read_wide_table, replace_wide_table
 from claimflow.sources.documents import latest_versions
-from claimflow.sources.tables import read_table
+from claimflow.sources.tables import Location, read_table
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +22,7 @@ EXPORT_ZONE = "+03:00"
 PAGE_SIZE = 50_000
 
 
-def _docs(spark: SparkSession, location: str) -> DataFrame:
+def _docs(spark: SparkSession, location: Location) -> DataFrame:
     return read_table(spark, location, "beneficiary_docs")
 
 
@@ -34,8 +34,8 @@ def latest_beneficiary_docs(spark: SparkSession, location: str) -> DataFrame:
 def load_beneficiaries(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Replace the wide beneficiaries table (one column per field)."""
     target = target or work_path(spark, "beneficiaries")
-    replace_table(plan.wide_table(_docs(spark, location)), target)
-    return spark.read.parquet(target)
+    replace_wide_table(plan.wide_table(_docs(spark, location)), target)
+    return read_wide_table(spark, target)
 
 
 def beneficiary_field_inventory(spark: SparkSession, location: str) -> DataFrame:
@@ -60,13 +60,17 @@ def export_skipped_beneficiaries(spark: SparkSession, location: str) -> DataFram
 
 
 def export_beneficiaries(docs: DataFrame, target: str, fields: Sequence[str] = plan.EXPORT_FIELDS,
-                         header: bool = True, zone: str | None = None,
-                         after: str | None = None) -> DataFrame:
+                         header: bool = True, zone: str | None = None, after: str | None = None,
+                         cap: int = -1, page_size: int = PAGE_SIZE) -> DataFrame:
     """Export ``fields`` of the kept documents to one CSV file at ``target``.
 
     With ``after`` (the last doc_id already written) only later documents
-    are appended to the existing file, without a second header.
+    are appended to the existing file, without a second header.  With a
+    ``cap`` of 0 or more, pages of ``page_size`` documents are written until
+    they hold that many kept ones.
     """
+    if cap >= 0:
+        docs = docs.join(plan.capped_pages(docs, page_size, cap), "doc_id", "left_semi")
     rows = plan.export_rows(docs, fields, zone)
     if after is not None:
         rows = rows.where(F.col("doc_id") > F.lit(after))
@@ -75,10 +79,13 @@ def export_beneficiaries(docs: DataFrame, target: str, fields: Sequence[str] = p
     return written
 
 
-def export_beneficiaries_csv(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Export name, gender, payer_code and id of every kept document."""
+def export_beneficiaries_csv(spark: SparkSession, location: str, target: str | None = None,
+                             fields: Sequence[str] = plan.EXPORT_FIELDS, header: bool = True,
+                             zone: str | None = None, cap: int = -1, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Export ``fields`` of every kept document, or of the first pages up to ``cap``."""
     target = target or work_path(spark, "beneficiaries") + ".csv"
-    return export_beneficiaries(_docs(spark, location), target)
+    return export_beneficiaries(_docs(spark, location), target, fields, header, zone, cap=cap,
+                                page_size=page_size)
 
 
 def export_beneficiaries_with_key(spark: SparkSession, location: str,
@@ -105,6 +112,4 @@ def capped_beneficiary_export(spark: SparkSession, location: str, page_size: int
                               cap: int = 100_000, target: str | None = None) -> DataFrame:
     """Export with a document cap checked after each full page."""
     target = target or work_path(spark, "beneficiaries_capped") + ".csv"
-    docs = _docs(spark, location)
-    pages = plan.capped_pages(docs, page_size, cap).select("doc_id")
-    return export_beneficiaries(docs.join(pages, "doc_id", "left_semi"), target)
+    return export_beneficiaries(_docs(spark, location), target, cap=cap, page_size=page_size)

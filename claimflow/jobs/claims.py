@@ -7,23 +7,27 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.jobs.common import claims_from, providers_from
+from claimflow.jobs.common import claims_from, claims_input, providers_from
 from claimflow.plans import claims as plan
+from claimflow.plans.beneficiaries import member_details
 from claimflow.plans.providers import quarantined_provider_items, rejected_board_responses
 from claimflow.session import work_path
 from claimflow.sinks.tables import replace_catalog_table, replace_table, timed_replace
 from claimflow.sources.jdbc import read_jdbc, replace_jdbc_table
-from claimflow.sources.tables import read_table
+from claimflow.sources.tables import Location, read_table
 
 log = logging.getLogger(__name__)
 
 
-def refresh_claims(spark: SparkSession, location: str, target: str | None = None,
-                   catalog_table: str | None = None, buckets: int | None = None) -> DataFrame:
+def refresh_claims(spark: SparkSession, location: Location, target: str | None = None,
+                   catalog_table: str | None = None, buckets: int | None = None,
+                   fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
     """Full refresh: join the five sources, replace the claims table, report rows.
 
+    ``location`` is a folder of extracts or names a place for each source.
     ``target`` is the published table's location (a fresh folder under the
-    checkpoint directory if not given).  With ``catalog_table`` the table
+    checkpoint directory if not given), in any format that
+    Spark writes, with that format's ``options``.  With ``catalog_table`` the table
     is also registered under that name, bucketed by invoice id into
     ``buckets`` (default: the shuffle partition count), so reports over it
     group per invoice without shuffling the wide rows.  Returns the
@@ -36,8 +40,8 @@ def refresh_claims(spark: SparkSession, location: str, target: str | None = None
         replace_catalog_table(claims, catalog_table, target, bucket_by="invoiceid", buckets=buckets)
         published = spark.table(catalog_table)
     else:
-        replace_table(claims, target)
-        published = spark.read.parquet(target)
+        replace_table(claims, target, fmt, options=options)
+        published = spark.read.schema(claims.schema).format(fmt).options(**(options or {})).load(target)
     log.info("Loaded %d rows into %s.", published.count(), catalog_table or target)
     return published
 
@@ -102,9 +106,38 @@ def load_providers(spark: SparkSession, location: str, target: str | None = None
     return spark.read.parquet(f"{root}/providers")
 
 
-def preview_claims(spark: SparkSession, location: str) -> DataFrame:
+def preview_claims(spark: SparkSession, location: str, claims_table: str | None = None) -> DataFrame:
     """Two rows of the claims table, in no particular order."""
-    return plan.preview(claims_from(spark, location), 2)
+    return plan.preview(claims_input(spark, location, claims_table), 2)
+
+
+def enrich_claims_with_beneficiaries(spark: SparkSession, location: Location, target: str | None = None,
+                                     claims_table: str | None = None) -> DataFrame:
+    """Publish the claims with each member's name, gender and payer; report rows."""
+    target = target or work_path(spark, "claims_with_beneficiaries")
+    members = member_details(read_table(spark, location, "beneficiary_docs"))
+    rows, seconds = timed_replace(
+        plan.with_beneficiaries(claims_input(spark, location, claims_table), members), target)
+    log.info("Loaded %d claims with beneficiaries in %.2f s.", rows, seconds)
+    return spark.read.parquet(target)
+
+
+def export_claims_csv(spark: SparkSession, location: Location, target: str | None = None,
+                      claims_table: str | None = None) -> DataFrame:
+    """Write the claims as a folder of UTF-8 CSV files, each with a header; report rows.
+
+    Every value is quoted, so any text reads back unchanged.  Returns the
+    exported text.  Without a published ``claims_table`` the claims are
+    refreshed first.
+    """
+    target = target or work_path(spark, "claims_csv")
+    claims = claims_input(spark, location, claims_table) if claims_table else refresh_claims(spark, location)
+    texts = plan.as_text(claims)
+    replace_table(texts, target, "csv", options={
+        "header": "true", "quoteAll": "true", "escape": '"', "encoding": "UTF-8", "emptyValue": "",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
+    log.info("Wrote %d claims to %s.", texts.count(), target)
+    return texts
 
 
 def publish_claims_partitioned(spark: SparkSession, location: str,

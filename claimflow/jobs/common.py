@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from claimflow.plans.claims import enrich_claims
 from claimflow.plans.providers import load_providers
 from claimflow.session import checkpointed
-from claimflow.sources.tables import read_table
+from claimflow.sources.tables import Location, read_table
 
 
-def providers_from(spark: SparkSession, location: str) -> DataFrame:
+def providers_from(spark: SparkSession, location: Location) -> DataFrame:
     """The providers table, parsed from the board responses once per job.
 
     Materialised (checkpointed to the shared folder) so the size check of
@@ -20,7 +20,7 @@ def providers_from(spark: SparkSession, location: str) -> DataFrame:
     return checkpointed(load_providers(read_table(spark, location, "board_responses")))
 
 
-def claims_from(spark: SparkSession, location: str, with_providers: bool = True) -> DataFrame:
+def claims_from(spark: SparkSession, location: Location, with_providers: bool = True) -> DataFrame:
     """The claims table computed from the five sources in ``location``."""
     providers = providers_from(spark, location) if with_providers else None
     return enrich_claims(read_table(spark, location, "invoices"),
@@ -30,7 +30,7 @@ def claims_from(spark: SparkSession, location: str, with_providers: bool = True)
                          providers)
 
 
-def claims_input(spark: SparkSession, location: str, claims_table: str | None = None) -> DataFrame:
+def claims_input(spark: SparkSession, location: Location, claims_table: str | None = None) -> DataFrame:
     """The published claims table when given, else claims computed from the sources.
 
     ``claims_table`` is a catalog table name (read with its bucketing) or a

@@ -1,8 +1,8 @@
 """Join helpers.
 
-Only a side whose row count has been checked against a bound is broadcast;
-any larger side is left to the planner, which shuffles both sides on the key
-(sort-merge) and lets adaptive execution split skewed partitions.
+Only a side whose rows and text have been measured against a bound is
+broadcast; any larger side is left to the planner, which shuffles both sides
+on the key (sort-merge) and lets adaptive execution split skewed partitions.
 """
 
 from __future__ import annotations
@@ -11,25 +11,31 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
-# Rows a lookup side may hold and still be broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 200_000
+# Rows, and bytes of text in them, that a side may hold and still be broadcast to every executor.
+BROADCAST_ROWS = 200_000
+BROADCAST_TEXT_BYTES = 32 * 1024 * 1024
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True if ``df`` holds at most ``max_rows`` rows.
+def is_small(df: DataFrame) -> bool:
+    """Whether ``df`` may be broadcast.
 
-    The check stops reading once ``max_rows + 1`` rows are found, so it is
-    cheap even when the answer is no.
+    The check stops reading once there are too many rows, so it is cheap
+    even when the answer is no.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if isinstance(f.dataType, T.StringType)]
+    size = sum(texts, F.lit(0)).cast("long")
+    found = (df.select(size.alias("size")).limit(BROADCAST_ROWS + 1)
+             .agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("size"), F.lit(0)).alias("size")).first())
+    return found.rows <= BROADCAST_ROWS and found["size"] <= BROADCAST_TEXT_BYTES
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark ``df`` for broadcast only if its size is proven small."""
-    if has_at_most(df, max_rows):
+    if is_small(df):
         return F.broadcast(df)
-    log.info("lookup side holds more than %d rows; leaving the join strategy to the planner", max_rows)
+    log.info("lookup side is too large to broadcast; leaving the join strategy to the planner")
     return df

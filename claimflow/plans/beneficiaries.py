@@ -19,10 +19,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimflow.functions.columns import integer_code
 from claimflow.operators.joins import broadcast_if_small
+from claimflow.operators.ranking import global_rank
 from claimflow.sources.documents import (exploded_fields, fields, format_in_zone, has_field,
                                          latest_versions, type_key, value_text)
 
@@ -84,13 +86,12 @@ def skipped_documents(docs: DataFrame) -> DataFrame:
 def page_after(docs: DataFrame, cursor: str | None, page_size: int) -> DataFrame:
     """One page: the ``page_size`` smallest doc_ids greater than ``cursor``.
 
-    Plans as a distributed top-k (each task keeps at most ``page_size``
-    rows), not a full sort.
+    The page is chosen by a distributed top-k over keys alone (each task
+    keeps at most ``page_size``); only its own documents' bodies are shuffled.
     """
-    latest = latest_versions(docs)
-    if cursor is not None:
-        latest = latest.where(F.col("doc_id") > F.lit(cursor))
-    return latest.orderBy("doc_id").limit(page_size).select("doc_id", "update_time", "body")
+    later = docs if cursor is None else docs.where(F.col("doc_id") > F.lit(cursor))
+    page = later.select("doc_id").distinct().orderBy("doc_id").limit(page_size)
+    return latest_versions(later.join(page, "doc_id", "left_semi")).select("doc_id", "update_time", "body")
 
 
 def field_inventory(docs: DataFrame) -> DataFrame:
@@ -119,6 +120,23 @@ def wide_table(docs: DataFrame, field_names: Sequence[str] | None = None) -> Dat
     return latest.select("doc_id", *[value_text(body.getItem(n)).alias(n) for n in names])
 
 
+def member_details(docs: DataFrame) -> DataFrame:
+    """(beneficiary_member, beneficiary_name, gender, payer_code), one row per member id.
+
+    A document's ``id`` names its member, whether stored as a number or as
+    text.  Of several documents of a member the latest counts, then the
+    one with the smallest key.
+    """
+    body = fields("body")
+    details = latest_versions(docs).select(
+        integer_code(value_text(body.getItem("id"))).alias("beneficiary_member"),
+        F.struct((-F.unix_micros("update_time")).alias("age"), "doc_id").alias("order"),
+        F.struct(value_text(body.getItem("name")).alias("beneficiary_name"),
+                 *[value_text(body.getItem(n)).alias(n) for n in ("gender", "payer_code")]).alias("details"))
+    return (details.where("beneficiary_member IS NOT NULL").groupBy("beneficiary_member")
+            .agg(F.min_by("details", "order").alias("details")).select("beneficiary_member", "details.*"))
+
+
 def localized_dates(docs: DataFrame, zone: str) -> DataFrame:
     """Top-level ``DATE`` fields holding timestamps, shown in ``zone``."""
     exploded = exploded_fields(latest_versions(docs))
@@ -129,7 +147,7 @@ def localized_dates(docs: DataFrame, zone: str) -> DataFrame:
 
 
 def capped_pages(docs: DataFrame, page_size: int, cap: int) -> DataFrame:
-    """Documents on the pages an export with a document cap would write.
+    """Keys of the documents on the pages an export with a document cap would write.
 
     Pages are cut by doc_id order before the skip filter.  Page 1 is always
     written; page k > 1 only while the documents kept on earlier pages
@@ -137,17 +155,14 @@ def capped_pages(docs: DataFrame, page_size: int, cap: int) -> DataFrame:
     global position comes from an exact distributed rank, so no task ever
     holds more than a range of documents.
     """
-    from claimflow.operators.ranking import global_rank
-
     latest = latest_versions(docs)
-    ranked = global_rank(latest.withColumn("_kept", skip_reason(fields("body")).isNull()),
+    ranked = global_rank(latest.select("doc_id", skip_reason(fields("body")).isNull().alias("_kept")),
                          "doc_id")
     paged = ranked.withColumn("page", F.floor(F.col("rank") / F.lit(page_size)).cast("long") + 1)
     if cap < 0:
         return paged.drop("rank")
     per_page = paged.groupBy("page").agg(F.count(F.when(F.col("_kept"), 1)).alias("kept"))
     # One row per page: the running count of kept documents before each page.
-    from pyspark.sql import Window
     before = per_page.withColumn(
         "kept_before",
         F.coalesce(F.sum("kept").over(Window.orderBy("page").rowsBetween(Window.unboundedPreceding, -1)),
@@ -228,4 +243,16 @@ SELECT doc_id, update_time, body FROM latest WHERE doc_id > 'M' ORDER BY doc_id
 WIDE_TABLE_SQL = ("SELECT doc_id, " + ", ".join(f"{_sql_value(f)} AS \"{f}\"" for f in KNOWN_FIELDS)
                   + " FROM latest")
 
+# Over ``latest`` and a ``claims`` relation.
+CLAIMS_WITH_BENEFICIARIES_SQL = f"""
+SELECT c.*, m.beneficiary_name, m.gender, m.payer_code
+FROM claims c LEFT JOIN (
+  SELECT TRY_CAST(trim({_sql_value('id')}, E' \\t\\r\\n') AS BIGINT) AS member,
+         {_sql_value('name')} AS beneficiary_name, {_sql_value('gender')} AS gender,
+         {_sql_value('payer_code')} AS payer_code
+  FROM latest WHERE member IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY member ORDER BY update_time DESC, doc_id) = 1
+) m ON c.member_id = m.member
+"""
+
 RESUMED_EXPORT_SQL = EXPORT_ROWS_SQL + " AND doc_id > 'V'"

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimflow.operators.joins import broadcast_if_small
 from claimflow.schemas import CLAIMS_COLUMNS, CLAIMS_NO_PROVIDER_COLUMNS
@@ -59,6 +60,24 @@ def enrich_claims(invoices: DataFrame, invoice_lines: DataFrame, encounters: Dat
     return join_lines(invoice_lines, header, providers is not None)
 
 
+def with_beneficiaries(claims: DataFrame, members: DataFrame) -> DataFrame:
+    """Claims rows with their member's details; rows without any stay, with nulls."""
+    return (claims.join(members, claims["member_id"] == members["beneficiary_member"], "left")
+            .drop("beneficiary_member"))
+
+
+def as_text(claims: DataFrame) -> DataFrame:
+    """Every column as export text: null as empty text, wall-clock times without a zone."""
+    def text(field: T.StructField):
+        value = F.col(field.name).cast("string")
+        if isinstance(field.dataType, T.TimestampNTZType):
+            # A fraction of a second has all six digits.
+            value = F.when(F.length(value) > 19, F.rpad(value, 26, "0")).otherwise(value)
+        return F.coalesce(value, F.lit("")).alias(field.name)
+
+    return claims.select(*[text(field) for field in claims.schema])
+
+
 def preview(claims: DataFrame, n: int = 2) -> DataFrame:
     """A quick look: ``n`` rows of the table, in no particular order."""
     return claims.limit(n)
@@ -168,3 +187,9 @@ UNION ALL
 SELECT 'invoices_without_provider', count(*) FROM invoices i
   WHERE NOT EXISTS (SELECT 1 FROM providers p WHERE p.mondayapi_code = i.provider)
 """
+
+# Over a ``claims`` relation: the text of every column in an export.
+CLAIMS_TEXT_SQL = "SELECT " + ", ".join(
+    f"""coalesce(strftime(started_on, '%Y-%m-%d %H:%M:%S')
+      || CASE WHEN microsecond(started_on) % 1000000 = 0 THEN '' ELSE strftime(started_on, '.%f') END, '') AS started_on"""
+    if c == "started_on" else f"coalesce(CAST({c} AS VARCHAR), '') AS {c}" for c in CLAIMS_COLUMNS) + " FROM claims"

@@ -8,7 +8,6 @@ executor never takes data with it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -24,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Remove a checkpoint's files once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 # Target bytes per shuffle partition when sizing from the input volume.
@@ -110,12 +111,6 @@ def is_local(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-def ensure_dir(path: str) -> None:
-    """Create a local folder (no-op for other file systems)."""
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system the session reaches."""
     jvm = spark.sparkContext._jvm

@@ -54,6 +54,32 @@ def replace_catalog_table(df: DataFrame, name: str, location: str | None = None,
     writer.saveAsTable(name)
 
 
+def replace_wide_table(df: DataFrame, target: str) -> None:
+    """Replace a Parquet table whose column names may differ only in case."""
+    conf = df.sparkSession.conf
+    earlier = conf.get("spark.sql.caseSensitive")
+    conf.set("spark.sql.caseSensitive", "true")
+    try:
+        replace_table(df, target)
+    finally:
+        conf.set("spark.sql.caseSensitive", earlier)
+
+
+def read_wide_table(spark: SparkSession, target: str) -> DataFrame:
+    """Read what :func:`replace_wide_table` wrote.
+
+    Where names differ only in case, the result belongs to a session of its
+    own that tells them apart; otherwise to ``spark``.
+    """
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    exact.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    table = exact.read.parquet(target)
+    if len({name.lower() for name in table.columns}) < len(table.columns):
+        return table
+    return spark.read.parquet(target)
+
+
 def count_rows(spark: SparkSession, target: str, fmt: str = "parquet") -> int:
     """Rows in a published table, read back from storage."""
     return spark.read.format(fmt).load(target).count()

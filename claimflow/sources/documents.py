@@ -51,11 +51,6 @@ def value_text(value_json: Column) -> Column:
     return F.get(F.map_values(typed(value_json)), 0)
 
 
-def field_value(fields_col: Column, name: str) -> Column:
-    """Typed value JSON of field ``name`` (null when absent)."""
-    return fields_col.getItem(name)
-
-
 def has_field(fields_col: Column, name: str) -> Column:
     """Whether the document has field ``name`` (null or not)."""
     return F.map_contains_key(fields_col, F.lit(name))

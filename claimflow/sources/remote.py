@@ -24,6 +24,7 @@ import importlib
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 
@@ -113,10 +114,15 @@ def register(spark: SparkSession) -> None:
 
 
 def read_boards(spark: SparkSession, boards: list[int], transport: str, **options: str) -> DataFrame:
-    """Fetch the given boards in parallel, one partition per board."""
+    """Fetch the given boards in parallel, one partition per board.
+
+    The rows are like landed ``board_responses``.  Materialise them before use
+    in several places, since every action fetches anew.
+    """
     register(spark)
-    return (spark.read.format("board_api").option("boards", ",".join(map(str, boards)))
-            .option("transport", transport).options(**options).load())
+    fetched = (spark.read.format("board_api").option("boards", ",".join(map(str, boards)))
+               .option("transport", transport).options(**options).load())
+    return fetched.select(F.xxhash64("board_id", "fetched_at").alias("fetch_id"), "*")
 
 
 def read_collection(spark: SparkSession, transport: str, boundaries: list[str] = (),

@@ -1,42 +1,39 @@
-"""Read the claims extracts with their declared schemas."""
+"""Read the extracts with their declared schemas, wherever each of them lies."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimflow import schemas
 
 
+@dataclass(frozen=True)
+class Source:
+    """The place of one source's files and their format, with its reader options."""
+
+    path: str
+    fmt: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+
+# A folder of ``<table>.parquet`` extracts, or a place per table: a Source, or a
+# DataFrame for what no file holds (a database table, the responses of an API).
+Location = str | Mapping[str, Source | DataFrame]
+
+
 def table_path(location: str, name: str) -> str:
     """Path of table ``name`` in a folder of ``<name>.parquet`` extracts."""
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read one extract with its declared schema (Parquet, column-pruned)."""
-    return spark.read.schema(schemas.SOURCES[name]).parquet(table_path(location, name))
-
-
-@dataclass(frozen=True)
-class ClaimsSources:
-    """Locations of the five inputs of the claims refresh.
-
-    Each value is a Parquet file or folder.  ``from_folder`` builds the
-    usual layout of one ``<table>.parquet`` per table.
-    """
-
-    invoices: str
-    invoice_lines: str
-    encounters: str
-    cards: str
-    board_responses: str
-
-    @classmethod
-    def from_folder(cls, location: str) -> "ClaimsSources":
-        return cls(**{name: table_path(location, name) for name in
-                      ("invoices", "invoice_lines", "encounters", "cards", "board_responses")})
-
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.schema(schemas.SOURCES[name]).parquet(getattr(self, name))
+def read_table(spark: SparkSession, location: Location, name: str) -> DataFrame:
+    """Read one extract with its declared schema (column-pruned where the format allows)."""
+    schema = schemas.SOURCES[name]
+    source = Source(table_path(location, name)) if isinstance(location, str) else location[name]
+    if isinstance(source, DataFrame):
+        return source.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+    return spark.read.schema(schema).format(source.fmt).options(**source.options).load(source.path)

@@ -13,19 +13,20 @@ from pyspark.sql import types as T
 
 from claimflow import schemas
 from claimflow.jobs.beneficiaries import export_beneficiaries
-from claimflow.operators.buckets import BUCKET, read_bucketed, rewrite_buckets
+from claimflow.operators.buckets import (BUCKET, buckets_for, read_bucket_count, read_bucketed, rewrite_buckets,
+                                         write_bucketed)
 from claimflow.plans import beneficiaries as plan
 from claimflow.session import path_exists, work_path
 from claimflow.sinks.csv_export import replace_file
 from claimflow.sources.documents import latest_versions
+from claimflow.sources.tables import read_table
 from claimflow.streaming.sources import read_stream, run_available
 
 STATE_SCHEMA = T.StructType(schemas.BENEFICIARY_DOCS.fields + [T.StructField(BUCKET, T.IntegerType())])
-DEFAULT_BUCKETS = 16
 
 
 def stream_export_beneficiaries(spark: SparkSession, location: str, root: str | None = None,
-                                buckets: int = DEFAULT_BUCKETS,
+                                buckets: int | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Export name, gender, payer_code and id of the current documents.
 
@@ -33,8 +34,11 @@ def stream_export_beneficiaries(spark: SparkSession, location: str, root: str |
     """
     root = root or work_path(spark, "stream_export")
     state_path, target = f"{root}/latest_docs", f"{root}/beneficiaries.csv"
-    if not path_exists(spark, state_path):
-        spark.createDataFrame([], STATE_SCHEMA).write.partitionBy(BUCKET).parquet(state_path)
+    if path_exists(spark, f"{state_path}_buckets/_SUCCESS"):
+        buckets = read_bucket_count(spark, state_path)
+    else:
+        buckets = buckets or buckets_for(read_table(spark, location, "beneficiary_docs"))
+        write_bucketed(spark.createDataFrame([], schemas.BENEFICIARY_DOCS), state_path, "doc_id", buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

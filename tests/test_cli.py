@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from claimflow.__main__ import discover_jobs, main
+from claimflow.__main__ import convert, discover_jobs, main
 
 
 def test_discovers_jobs():
@@ -15,3 +15,12 @@ def test_discovers_jobs():
 def test_runs_a_report(spark, sf0001, capsys):
     assert main(["invoices_by_weekday", sf0001]) == 0
     assert capsys.readouterr().out.strip() == "7"
+
+
+def test_parameters_take_declared_types():
+    jobs = discover_jobs()
+    assert convert(jobs["beneficiary_page"], "cursor", "0012") == "0012"
+    assert convert(jobs["beneficiary_page"], "page_size", "0012") == 12
+    assert convert(jobs["export_beneficiaries_csv"], "fields", "id,name") == ["id", "name"]
+    assert convert(jobs["export_beneficiaries_csv"], "header", "false") is False
+    assert convert(jobs["train_price_model"], "num_trees", "16") == 16
