@@ -14,36 +14,29 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.pipeline import Pipeline
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.functions.columns import strip_space, weekday_from_monday
-
 HASHED_FEATURES = 4096
 REGULARISATION = 0.001
 
 
-def _value(col: Column) -> Column:
-    return F.coalesce(col.cast("string"), F.lit("none"))
-
-
 # Amounts count by their size class: two classes for each doubling.
-_SIZE_CLASS = F.signum("invoiced_amount") * F.round(2 * F.log2(F.abs("invoiced_amount") + 1))
-
 FEATURES = {
-    "provider": _value(F.col("provider")),
-    "service_type": _value(F.upper(strip_space("service_type"))),
-    "amount": _value(_SIZE_CLASS.cast("int")),
-    "diagnosed_weekday": _value(weekday_from_monday("diagnosed_date")),
-    "diagnosed_month": _value(F.month("diagnosed_date")),
-    "invoice_weekday": _value(weekday_from_monday("invoice_date")),
-    "invoice_month": _value(F.month("invoice_date")),
+    "provider": "provider",
+    "service_type": "upper(trim(service_type))",
+    "amount": "int(sign(invoiced_amount) * round(2 * log2(abs(invoiced_amount) + 1)))",
+    "diagnosed_weekday": "weekday(diagnosed_date)",
+    "diagnosed_month": "month(diagnosed_date)",
+    "invoice_weekday": "weekday(invoice_date)",
+    "invoice_month": "month(invoice_date)",
 }
 
 
 def payment_features(invoices: DataFrame, *keep: str) -> DataFrame:
     """The columns ``keep`` of each invoice and its features as text."""
-    return invoices.select(*keep, *[value.alias(f"feature_{name}") for name, value in FEATURES.items()])
+    return invoices.select(*keep, *[F.expr(f"coalesce(string({value}), 'none') AS feature_{name}")
+                                    for name, value in FEATURES.items()])
 
 
 def with_paid(invoices: DataFrame, payments: DataFrame) -> DataFrame:
