@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Words whose ids a worker remembers between batches; the memory is emptied when it is full.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 500_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
