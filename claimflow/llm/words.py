@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Text handled at once: bounds the memory of a task whatever the documents' length.
-SLICE_BYTES = 12 * 1024 * 1024
+SLICE_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
