@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Words whose ids a worker remembers between batches; the memory is emptied when it is full.
-REMEMBERED_WORDS = 500_000
+# Words whose ids a worker remembers between batches; when there are more, those of the latest batch stay.
+REMEMBERED_WORDS = 1_000_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -38,14 +38,18 @@ class WordTokenizer:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_buffer(definition)
-        self._forget()
-
-    def _forget(self) -> None:
         # Ids of remembered words lie one after another in ``ids``; word n starts at ``starts[n]``.
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
+    def _forget_all_but(self, words: list[str]) -> None:
+        numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        length = self.starts[numbers + 1] - self.starts[numbers]
+        starts = np.concatenate([[0], np.cumsum(length)])
+        self.ids = self.ids[np.arange(starts[-1]) + np.repeat(self.starts[numbers] - starts[:-1], length)]
+        self.known, self.starts = dict(zip(words, range(len(words)))), starts
+
     def _learn(self, words: list[str]) -> None:
         ids, lengths = [self.ids], []
         for start in range(0, len(words), 20_000):
@@ -61,8 +65,7 @@ class WordTokenizer:
         """The remembered number of each distinct word."""
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self._forget()
-            new = words
+            self._forget_all_but([w for w in words if w in self.known])
         if new:
             self._learn(new)
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
