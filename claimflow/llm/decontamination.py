@@ -1,7 +1,7 @@
 """Find passages of benchmark items in documents.
 
-Each item is compared with windows of its own number of words.  A window's
-SimHash is looked up in a multi-index over the items' fingerprints: within
+Each item is compared with windows of its own number of words; a shorter
+document is one window as a whole.  A window's SimHash is looked up in a multi-index over the items' fingerprints: within
 the radius, some byte of the two differs in at most ``radius // 8`` bits, so
 probing each byte's neighbourhood finds every such item.  The exact weighted
 similarity of the word shingles then decides.
@@ -86,36 +86,41 @@ class ItemIndex:
         distances = np.bitwise_count(self.prints[found] ^ value)
         return ((int(i), int(d)) for i, d in zip(found, distances) if d <= radius)
 
-    def windows(self, shingles: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """Distinct (start, length) of item-sized windows laid around a shingle of an item.
+    def windows(self, shingles: np.ndarray, first: np.ndarray, last: np.ndarray, similarity: float) -> np.ndarray:
+        """Distinct (start, words, item's words) of windows laid around a shingle of an item.
 
-        ``first`` and ``last`` bound the words of the document around each position.
+        ``first`` and ``last`` bound the words of the document around each
+        position.  Documents too short for ``similarity`` to an item have no
+        window for it.
         """
         at = np.flatnonzero(self.present[shingles >> np.uint64(64 - _TABLE_BITS)])
         low = np.searchsorted(self.shingles, shingles[at])
         many = np.searchsorted(self.shingles, shingles[at], "right") - low
         at, entry = np.repeat(at, many), np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
         length = self.lengths[self.shingle_item[entry]]
+        words = np.minimum(length, last[at] - first[at])
         # A window that would cross an end of the document is moved inside it.
-        start = np.minimum(np.maximum(at - self.shingle_offset[entry], first[at]), last[at] - length)
-        fits = start >= first[at]
-        return np.unique(np.stack([start[fits], length[fits]], axis=1), axis=0)
+        start = np.minimum(np.maximum(at - self.shingle_offset[entry], first[at]), last[at] - words)
+        enough = words - self.shingle_words + 1 >= similarity * (length - self.shingle_words + 1) - 1e-9
+        enough &= words >= self.shingle_words
+        return np.unique(np.stack([start, words, length], axis=1)[enough], axis=0)
 
 
 def _matches(index: ItemIndex, hashes: np.ndarray, offsets: np.ndarray, similarity: float,
              radius: int) -> Iterator[tuple]:
-    """(text, item, start, length, distance, similarity) of every matching window of a batch."""
+    """(text, item, start, words, distance, similarity) of every matching window of a batch."""
     shingles = run_hashes(hashes, index.shingle_words)
     if not len(shingles):
         return
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(shingles)]
-    windows = index.windows(shingles, offsets[text], offsets[text + 1])
-    for length in np.unique(windows[:, 1]):
-        starts = windows[windows[:, 1] == length, 0]
-        width = int(length) - index.shingle_words + 1
+    windows = index.windows(shingles, offsets[text], offsets[text + 1], similarity)
+    with np.errstate(over="ignore"):
+        totals = np.concatenate([[np.uint64(0)], np.cumsum(shingles, dtype=np.uint64)])
+    for size, length in np.unique(windows[:, 1:], axis=0).tolist():
+        starts = windows[(windows[:, 1] == size) & (windows[:, 2] == length), 0]
+        width = size - index.shingle_words + 1
         # Equal passages are common in a corpus: each distinct window is looked up once.
         with np.errstate(over="ignore"):
-            totals = np.concatenate([[np.uint64(0)], np.cumsum(shingles, dtype=np.uint64)])
             content = totals[starts + width] - totals[starts]
         _, example, copies = np.unique(content, return_index=True, return_inverse=True)
         rows = shingles[starts[example][:, None] + np.arange(width)]
@@ -127,7 +132,7 @@ def _matches(index: ItemIndex, hashes: np.ndarray, offsets: np.ndarray, similari
             found.append([match for match in scored if match[2] >= similarity])
         for start, which in zip(starts.tolist(), copies.tolist()):
             for item, distance, score in found[which]:
-                yield int(text[start]), index.ids[item], start - int(offsets[text[start]]), int(length), distance, score
+                yield int(text[start]), index.ids[item], start - int(offsets[text[start]]), size, distance, score
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5,
@@ -136,7 +141,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, shingle_words: int
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  Words are
     lower-cased and end at white space; an item with fewer than
-    ``shingle_words`` words is one shingle.  A match has a weighted shingle
+    ``shingle_words`` words is one shingle.  A document with fewer words than an
+    item is compared as a whole.  A match has a weighted shingle
     similarity of at least ``similarity``; of equally similar windows one
     counts.  Null, empty or blank texts on either side match nothing;
     repeated rows give repeated matches; further columns are ignored.

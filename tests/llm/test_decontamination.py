@@ -9,7 +9,10 @@ from claimflow.llm.decontamination import benchmark_matches
 
 
 def plain_matches(docs, items, n=5, least=0.8):
-    """Starts of the best item-sized windows, and their similarity, per document and item."""
+    """Starts of the best item-sized windows, and their similarity, per document and item.
+
+    A document with fewer words than the item is one window.
+    """
     found = {}
     for doc_id, text in docs:
         words = (text or "").lower().split()
@@ -19,9 +22,9 @@ def plain_matches(docs, items, n=5, least=0.8):
             if not size:
                 continue
             want = Counter(tuple(target[i:i + k]) for i in range(size - k + 1))
-            scores = {}
-            for start in range(len(words) - size + 1):
-                have = Counter(tuple(words[start + i:start + i + k]) for i in range(size - k + 1))
+            scores, width = {}, min(size, len(words))
+            for start in range(len(words) - width + 1):
+                have = Counter(tuple(words[start + i:start + i + k]) for i in range(width - k + 1))
                 shared = (have & want).total()
                 scores[start] = round(shared / (have.total() + want.total() - shared), 9)
             best = max(scores.values(), default=0)
@@ -53,6 +56,19 @@ def test_equals_scan_of_all_windows(spark):
     assert all(score == want[key][0] and start in want[key][1] for key, (score, start) in got.items())
 
 
+def test_documents_shorter_than_the_item(spark):
+    words = [f"w{k}" for k in range(59)]
+    items = [(1, " ".join(words)), (2, " ".join(words[:9])), (3, "w0 w1")]
+    docs = [(1, " ".join(words[:-1])), (2, " ".join(words[6:])), (3, " ".join(words[20:])), (4, " ".join(words[1:9])),
+            (5, "w0"), (6, "w0 w1 w2 w3")]
+    rows = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"),
+                             spark.createDataFrame(items, "item_id long, text string")).collect()
+    got = {(r["doc_id"], r["item_id"]): (round(r["similarity"], 9), {r["start_word"]}) for r in rows}
+    assert got == plain_matches(docs, items)
+    assert {(1, 1), (2, 1), (4, 2)} <= set(got) and (3, 1) not in got
+    assert {r["words"] for r in rows if (r["doc_id"], r["item_id"]) == (1, 1)} == {58}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
