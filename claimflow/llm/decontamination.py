@@ -6,9 +6,11 @@ the radius, some byte of the two differs in at most ``radius // 8`` bits, so
 probing each byte's neighbourhood finds every such item.  The exact weighted
 similarity of the word shingles then decides.
 
-A window without any shingle of an item has similarity zero, so only windows
-laid around a shared shingle are fingerprinted; that leaves out no match and
-keeps the work per word of a corpus to one table look-up.
+Only windows that hold enough shingles of an item to reach the similarity are
+fingerprinted.  Each shared shingle, laid on its place in the item, gives a
+start; before the lowest and after the highest of these starts no window is
+better than the one there, and all starts between them are tried.  That leaves
+out no match and keeps the work per word of a corpus to one table look-up.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from claimflow.llm.words import run_hashes, slices, split_words
 ITEMS_PER_PASS = 50_000
 RADIUS = 23
 _TABLE_BITS = 24
+# Shingles fingerprinted at once: bounds memory where many windows overlap.
+_SHINGLES = 1 << 18
 MATCHES = ("doc_id long, item_id long, start_word long, words long, distance int, similarity double")
 
 
@@ -55,7 +59,8 @@ class ItemIndex:
     prints: np.ndarray
     shingles: np.ndarray
     shingle_item: np.ndarray
-    shingle_offset: np.ndarray
+    lowest_offset: np.ndarray
+    highest_offset: np.ndarray
     present: np.ndarray
     near: list[list[np.ndarray]]
 
@@ -67,7 +72,10 @@ class ItemIndex:
         shingles = np.concatenate(runs)
         item = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
         offset = np.concatenate([np.arange(len(r)) for r in runs])
-        order = np.argsort(shingles, kind="stable")
+        # One entry per item and shingle, with the first and last place of the shingle in the item.
+        order = np.lexsort((offset, item, shingles))
+        changes = (np.diff(shingles[order]) != 0) | (np.diff(item[order]) != 0)
+        lowest, highest = order[np.append(True, changes)], order[np.append(changes, True)]
         present = np.zeros(1 << _TABLE_BITS, bool)
         present[shingles >> np.uint64(64 - _TABLE_BITS)] = True
         differing = np.array([v.bit_count() for v in range(256)])
@@ -75,8 +83,8 @@ class ItemIndex:
         near = [[np.flatnonzero(differing[parts[:, k] ^ value] <= radius // 8) for value in range(256)]
                 for k in range(8)]
         return cls(shingle_words, [i for i, _ in items], np.array([len(w) for _, w in items]),
-                   [Counter(r.tolist()) for r in runs], prints, shingles[order], item[order], offset[order],
-                   present, near)
+                   [Counter(r.tolist()) for r in runs], prints, shingles[lowest], item[lowest],
+                   offset[lowest], offset[highest], present, near)
 
     def within(self, value: np.uint64, length: int, radius: int) -> Iterator[tuple[int, int]]:
         """Items of ``length`` words whose fingerprint is within ``radius`` bits, and the distance."""
@@ -87,23 +95,44 @@ class ItemIndex:
         return ((int(i), int(d)) for i, d in zip(found, distances) if d <= radius)
 
     def windows(self, shingles: np.ndarray, first: np.ndarray, last: np.ndarray, similarity: float) -> np.ndarray:
-        """Distinct (start, words, item's words) of windows laid around a shingle of an item.
+        """Distinct (start, words, item's words) of the windows that can reach ``similarity`` to an item.
 
-        ``first`` and ``last`` bound the words of the document around each
-        position.  Documents too short for ``similarity`` to an item have no
-        window for it.
+        ``first`` and ``last`` bound the words of the document around each position.
         """
         at = np.flatnonzero(self.present[shingles >> np.uint64(64 - _TABLE_BITS)])
+        at = at[at + self.shingle_words <= last[at]]
         low = np.searchsorted(self.shingles, shingles[at])
         many = np.searchsorted(self.shingles, shingles[at], "right") - low
         at, entry = np.repeat(at, many), np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
-        length = self.lengths[self.shingle_item[entry]]
-        words = np.minimum(length, last[at] - first[at])
-        # A window that would cross an end of the document is moved inside it.
-        start = np.minimum(np.maximum(at - self.shingle_offset[entry], first[at]), last[at] - words)
-        enough = words - self.shingle_words + 1 >= similarity * (length - self.shingle_words + 1) - 1e-9
-        enough &= words >= self.shingle_words
-        return np.unique(np.stack([start, words, length], axis=1)[enough], axis=0)
+        order = np.lexsort((at, self.shingle_item[entry]))
+        at, entry = at[order], entry[order]
+        item, begin, length = self.shingle_item[entry], first[at], self.lengths[self.shingle_item[entry]]
+        words = np.minimum(length, last[at] - begin)
+        latest = last[at] - words
+        width = words - self.shingle_words + 1
+        # Shared shingles that the similarity takes, and where the last of so many lies, counted from each.
+        need = np.ceil(similarity * (width + length - self.shingle_words + 1) / (1 + similarity) - 1e-9)
+        end = np.arange(len(at)) + np.maximum(need.astype(np.int64), 1) - 1
+        inside = np.flatnonzero(end < len(at))
+        to = end[inside]
+        run = inside[(item[to] == item[inside]) & (begin[to] == begin[inside]) & (at[to] - at[inside] < width[inside])]
+        if not len(run):
+            return np.zeros((0, 3), np.int64)
+        # Neighbouring runs of one item and document share windows, and so the range of aligned starts.
+        opens = np.append(True, (np.diff(run) > 1) | (np.diff(item[run]) != 0) | (np.diff(begin[run]) != 0))
+        heads, tails = run[opens], end[run[np.append(opens[1:], True)]] + 1
+        group = np.cumsum(opens) - 1
+        edges = np.stack([heads, tails], axis=1).ravel()
+        lowest = np.minimum.reduceat(np.append(at - self.highest_offset[entry], 0), edges)[::2][group]
+        highest = np.maximum.reduceat(np.append(at - self.lowest_offset[entry], 0), edges)[::2][group]
+        # Each window counts with the first shared shingle inside it.
+        before = np.where((run > 0) & (item[run - 1] == item[run]), at[run - 1], -1)
+        start = np.maximum.reduce([at[end[run]] - width[run] + 1, before + 1, begin[run],
+                                   np.minimum(lowest, latest[run])])
+        stop = np.minimum.reduce([at[run], latest[run], np.maximum(highest, begin[run])]) + 1
+        count = np.maximum(stop - start, 0)
+        starts = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return np.unique(np.stack([starts, np.repeat(words[run], count), np.repeat(length[run], count)], axis=1), axis=0)
 
 
 def _matches(index: ItemIndex, hashes: np.ndarray, offsets: np.ndarray, similarity: float,
@@ -123,13 +152,14 @@ def _matches(index: ItemIndex, hashes: np.ndarray, offsets: np.ndarray, similari
         with np.errstate(over="ignore"):
             content = totals[starts + width] - totals[starts]
         _, example, copies = np.unique(content, return_index=True, return_inverse=True)
-        rows = shingles[starts[example][:, None] + np.arange(width)]
-        found = []
-        for row, value in zip(rows, simhashes(rows)):
-            near = list(index.within(value, length, radius))
-            weights = Counter(row.tolist()) if near else None
-            scored = [(i, d, weighted_similarity(weights, index.weights[i])) for i, d in near]
-            found.append([match for match in scored if match[2] >= similarity])
+        found, step = [], max(1, _SHINGLES // width)
+        for block in range(0, len(example), step):
+            rows = shingles[starts[example[block:block + step]][:, None] + np.arange(width)]
+            for row, value in zip(rows, simhashes(rows)):
+                near = list(index.within(value, length, radius))
+                weights = Counter(row.tolist()) if near else None
+                scored = [(i, d, weighted_similarity(weights, index.weights[i])) for i, d in near]
+                found.append([match for match in scored if match[2] >= similarity])
         for start, which in zip(starts.tolist(), copies.tolist()):
             for item, distance, score in found[which]:
                 yield int(text[start]), index.ids[item], start - int(offsets[text[start]]), size, distance, score

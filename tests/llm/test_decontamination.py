@@ -69,6 +69,26 @@ def test_documents_shorter_than_the_item(spark):
     assert {r["words"] for r in rows if (r["doc_id"], r["item_id"]) == (1, 1)} == {58}
 
 
+def test_best_window_between_aligned_starts(spark):
+    """Both ends of the passage changed and words inserted in its middle."""
+    rng = random.Random(5)
+    items, docs = [], [(0, "a b c " * 40)]
+    for k, (size, changed, inserted) in enumerate([(59, 1, 2), (300, 12, 24), (300, 5, 30), (40, 0, 3), (59, 2, 1)]):
+        words = [f"v{k}x{n}" for n in range(size)]
+        items.append((k, " ".join(words)))
+        for ends in (0, 1, 20):
+            other = lambda n: [f"o{rng.randrange(10 ** 6)}" for _ in range(n)]
+            middle = words[changed:size // 2] + other(inserted) + words[size // 2:size - changed]
+            docs.append((len(docs), " ".join(other(changed + ends) + middle + other(changed + ends))))
+    items += [(10, "a b c " * 9), (11, "a b c d " + "a b c " * 9)]
+    rows = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"),
+                             spark.createDataFrame(items, "item_id long, text string")).collect()
+    got = {(r["doc_id"], r["item_id"]): (round(r["similarity"], 9), r["start_word"]) for r in rows}
+    want = plain_matches(docs, items)
+    assert set(got) == set(want) and {(k, 0) for k in (1, 2, 3)} | {(k, 1) for k in (4, 5, 6)} <= set(got)
+    assert all(score == want[key][0] and start in want[key][1] for key, (score, start) in got.items())
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
