@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.llm.alignment import aligned_tokens
 from claimflow.llm.decontamination import benchmark_matches
 from claimflow.llm.licences import licence_matches
 from claimflow.llm.matrices import write_token_matrices
+from claimflow.llm.merkle import LEAF_COLUMNS, merkle_manifest
 from claimflow.llm.neighbours import nearest_neighbours
 from claimflow.llm.packing import pack_documents
 from claimflow.llm.secrets import secret_spans, spans_text, train_tagger
 from claimflow.llm.sharding import interleaved_shards
 from claimflow.llm.simhash import near_duplicate_groups
+from claimflow.llm.spotsigs import compare_with_edits
 from claimflow.llm.storage import read_corpus
-from claimflow.llm.tokens import default_tokenizer, tokenizer_bytes
+from claimflow.llm.tokens import default_tokenizer, tokenizer_bytes, tokenizer_file
 from claimflow.llm.toxicity import held_out, score_toxicity, toxicity_model
 from claimflow.llm.warc import archive_pages, archived_records
 
@@ -83,3 +86,26 @@ def mixture_shards(spark: SparkSession, location: str) -> DataFrame:
 def declared_licences(spark: SparkSession, location: str) -> DataFrame:
     """Licences that documents declare, with the share of the notice's words that aligned."""
     return licence_matches(read_corpus(spark, location, "documents", "doc_id", "text"))
+
+
+def token_alignment(spark: SparkSession, location: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentence-piece tokenizer align in every document."""
+    return aligned_tokens(read_corpus(spark, location, "documents", "doc_id", "text"),
+                          tokenizer_bytes(tokenizer_file("byte_bpe_50k.json")),
+                          tokenizer_bytes(tokenizer_file("piece_bpe_32k.model")))
+
+
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def tamper_check(spark: SparkSession, location: str) -> DataFrame:
+    """Merkle leaf and proof of every document; a fifth of them, put into lower case, must fail the check."""
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return merkle_manifest(read_corpus(spark, location, "documents", *LEAF_COLUMNS),
+                           F.translate("text", _UPPER, _UPPER.lower()), tampered).select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def document_fingerprints(spark: SparkSession, location: str) -> DataFrame:
+    """Spot-signature fingerprint of every document, and how near it stays to an edited text and to the next document."""
+    return compare_with_edits(read_corpus(spark, location, "documents", "doc_id", "text"))

@@ -14,9 +14,14 @@ REMEMBERED_WORDS = 1_000_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
+def tokenizer_file(name: str) -> str:
+    """The file ``name`` in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def default_tokenizer() -> str:
-    """The tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    """The tokenizer that packed sequences are made with."""
+    return tokenizer_file(TOKENIZER_FILE)
 
 
 def tokenizer_bytes(path: str) -> bytes:
