@@ -13,11 +13,12 @@ corpus-wide counts are known; neither texts nor links are shuffled.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import accumulate
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from claimflow.llm.storage import saved
 from claimflow.llm.words import SLICE_BYTES, slices
 
 # Bytes of text whose distinct parts a task remembers at once.
-BLOCK_BYTES = 8 * 1024 * 1024
+BLOCK_BYTES = 24 * 1024 * 1024
 # Characters of a very long text that are cut into parts at once.
 STRETCH = 1 << 20
 # Where no token of either tokenizer goes on: a space that white space does not precede.
@@ -45,23 +46,19 @@ _FIELDS = [("block", pa.int64()), ("doc_id", pa.int64()), ("n_a", pa.int64()), (
            ("b", pa.list_(pa.int32())), ("links", pa.list_(pa.int64()))]
 
 
-def shared_groups(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int, int, int]]:
-    """Ranges of A and of B tokens between the offsets at which both end one."""
+def shared_ends(a_ends: list[int], b_ends: list[int]) -> tuple[list[int], list[int]]:
+    """Where the groups end: numbers of A and of B tokens up to each offset at which both end one."""
     a_at, b_at = {end: k for k, end in enumerate(a_ends, 1)}, {end: k for k, end in enumerate(b_ends, 1)}
-    groups, a0, b0 = [], 0, 0
-    for end in sorted(a_at.keys() & b_at.keys()):
-        groups.append((a0, a_at[end], b0, b_at[end]))
-        a0, b0 = a_at[end], b_at[end]
-    return groups
+    common = sorted(a_at.keys() & b_at.keys())
+    return list(map(a_at.__getitem__, common)), list(map(b_at.__getitem__, common))
 
 
-def group_links(a_ends: list[int], b_ends: list[int], group: tuple[int, int, int, int]) -> Iterator[tuple[int, int]]:
-    """Pairs of tokens of a group whose bytes overlap."""
-    i, a1, j, b1 = group
-    while i < a1 and j < b1:
-        yield i, j
-        step = a_ends[i] - b_ends[j]
-        i, j = i + (step <= 0), j + (step >= 0)
+def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of tokens whose bytes overlap, each from one group, in the order of A's tokens."""
+    first = np.searchsorted(b_ends, np.concatenate([[0], a_ends[:-1]]), "right")
+    count = np.searchsorted(b_ends, a_ends, "left") - first + 1
+    a = np.repeat(np.arange(len(a_ends)), count)
+    return a, np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count) + first[a]
 
 
 def _byte_level_letters() -> dict[str, int]:
@@ -78,6 +75,7 @@ class TokenPair:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.a = Tokenizer.from_buffer(byte_level)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=pieces)
@@ -88,14 +86,11 @@ class TokenPair:
                         for k, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.space = self.b.piece_to_id("▁")
 
-    def encode(self, parts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
+    def encode(self, parts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """A and B ids of each part with a space before it."""
-        for start in range(0, len(parts), 20_000):
-            some = parts[start:start + 20_000]
-            encoded = self.a.encode_batch_fast([" " + part for part in some], add_special_tokens=False)
-            # The piece tokenizer sets the space itself, but not before an empty text.
-            for a, b in zip(encoded, self.b.encode(some, num_threads=1)):
-                yield a.ids, b or [self.space]
+        a = [e.ids for e in self.a.encode_batch_fast([" " + part for part in parts], add_special_tokens=False)]
+        # The piece tokenizer sets the space itself, but not before an empty text.
+        return a, [ids or [self.space] for ids in self.b.encode(parts, num_threads=1)]
 
 
 class Block:
@@ -107,47 +102,90 @@ class Block:
         self.groups: list[str | None] = []
         # Per part: tokens of A and B, groups, links.
         self.sizes = array("i")
-        self.pairs: dict[tuple[int, int], int] = {}
+        self.pairs: dict[int, int] = {}
         self.part_pairs, self.part_ends = array("i"), array("i")
         self.used: list[np.ndarray] = []
 
     def _learn(self, parts: list[str]) -> None:
-        a_bytes, b_bytes, pairs = self.tokenizers.a_bytes, self.tokenizers.b_bytes, self.pairs
-        for part, (a, b) in zip(parts, self.tokenizers.encode(parts)):
-            self.codes[part] = len(self.codes)
-            a_tokens, b_tokens = [a_bytes[k] for k in a], [b_bytes[k] for k in b]
-            if not b" " + part.encode() == b"".join(a_tokens) == b"".join(b_tokens):
-                self.groups.append(None)
-                self.sizes.extend((0, 0, 0, 0))
-            else:
-                a_ends, b_ends = list(accumulate(map(len, a_tokens))), list(accumulate(map(len, b_tokens)))
-                groups = shared_groups(a_ends, b_ends)
-                links = [(a[i], b[j]) for group in groups for i, j in group_links(a_ends, b_ends, group)]
-                self.part_pairs.extend([pairs.setdefault(pair, len(pairs)) for pair in links])
-                self.groups.append(";".join([f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}"
-                                             for i, k, j, m in groups]))
-                self.sizes.extend((len(a), len(b), len(groups), len(links)))
-            self.part_ends.append(len(self.part_pairs))
-
-    def align(self, text: str | None) -> tuple:
-        """Sizes, digest of the groups and codes of the parts of a text."""
-        nothing = (0, 0, 0, 0, "", b"")
-        if not text:
-            return nothing
-        digest, codes, start = sha256(), [], 0
-        while start is not None:
-            cut = _CUT.search(text, start + self.stretch) if len(text) - start > self.stretch else None
-            parts = _CUT.split(text[start:cut.start()] if cut else text[start:] if start else text)
-            new = [part for part in dict.fromkeys(parts) if part not in self.codes]
-            if new:
-                self._learn(new)
-            found = list(map(self.codes.__getitem__, parts))
-            groups = list(map(self.groups.__getitem__, found))
-            if None in groups:
-                return nothing
-            digest.update((";" * bool(start) + ";".join(groups)).encode())
-            codes.append(np.array(found, np.int32))
-            start = cut.end() if cut else None
+        own = self.tokenizers
+        a_ids, b_ids = own.encode(parts)
+        data = [b" " + part.encode() for part in parts]
+        both = ((own.a_bytes, a_ids), (own.b_bytes, b_ids))
+        if all(b"".join(map(tokens.__getitem__, chain.from_iterable(ids))) == b"".join(data) for tokens, ids in both):
+            given_back = [True] * len(parts)
+        else:
+            given_back = [all(b"".join(map(tokens.__getitem__, ids[k])) == text for tokens, ids in both)
+                          for k, text in enumerate(data)]
+        # Parts lie end to end here, so all of them are aligned at once.
+        kept = [k for k, right in enumerate(given_back) if right]
+        a, b = ([*chain.from_iterable(ids[k] for k in kept)] for ids in (a_ids, b_ids))
+        a_ends = list(accumulate(map(len, map(own.a_bytes.__getitem__, a))))
+        b_ends = list(accumulate(map(len, map(own.b_bytes.__getitem__, b))))
+        a_cuts, b_cuts = shared_ends(a_ends, b_ends)
+        a_text, b_text = list(map(str, a)), list(map(str, b))
+        groups = [f"{a_text[i]}|{b_text[j]}" if k - i == m - j == 1 else f"{','.join(a_text[i:k])}|{','.join(b_text[j:m])}"
+                  for i, k, j, m in zip([0, *a_cuts], a_cuts, [0, *b_cuts], b_cuts)]
+        linked_a, linked_b = overlaps(np.array(a_ends, np.int64), np.array(b_ends, np.int64))
+        distinct, pair = np.unique(np.array(a, np.int64)[linked_a] << 32 | np.array(b, np.int64)[linked_b],
+                                   return_inverse=True)
+        known = [self.pairs.setdefault(key, len(self.pairs)) for key in distinct.tolist()]
+        # What each part has: tokens of A and B, then groups and links up to its last tokens.
+        n_a, n_b = (np.array([len(ids[k]) for k in kept], np.int64) for ids in (a_ids, b_ids))
+        last = np.cumsum(n_a)
+        n_groups = np.diff(np.searchsorted(a_cuts, last, "right"), prepend=0)
+        n_links = np.diff(np.searchsorted(linked_a, last, "left"), prepend=0)
+        sizes = np.zeros((len(parts), 4), np.int32)
+        sizes[kept] = np.stack([n_a, n_b, n_groups, n_links], axis=1)
+        self.codes.update(zip(parts, range(len(self.codes), len(self.codes) + len(parts))))
+        following = iter(groups)
+        self.groups += [";".join(islice(following, size)) if right else None
+                        for size, right in zip(sizes[:, 2].tolist(), given_back)]
+        self.sizes.frombytes(sizes.tobytes())
+        self.part_ends.frombytes((len(self.part_pairs) + np.cumsum(sizes[:, 3], dtype=np.int32)).astype(np.int32).tobytes())
+        self.part_pairs.frombytes(np.array(known, np.int32)[pair].tobytes())
+
+    def _stretches(self, text: str) -> Iterator[list[str]]:
+        """The parts of a text, of a very long one a stretch at a time."""
+        start = 0
+        while len(text) - start > self.stretch and (cut := _CUT.search(text, start + self.stretch)):
+            yield _CUT.split(text[start:cut.start()])
+            start = cut.end()
+        yield _CUT.split(text[start:] if start else text)
+
+    def align(self, texts: list[str | None]) -> list[tuple]:
+        """Sizes, digest of the groups and codes of the parts of each text."""
+        digests: list = [sha256() if text else None for text in texts]
+        codes: list[list[np.ndarray]] = [[] for _ in texts]
+        waiting, size = [], 0
+
+        def finish() -> None:
+            new = [part for part in dict.fromkeys(chain.from_iterable(parts for _, parts in waiting))
+                   if part not in self.codes]
+            for start in range(0, len(new), 20_000):
+                self._learn(new[start:start + 20_000])
+            for n, parts in waiting:
+                found = list(map(self.codes.__getitem__, parts))
+                groups = list(map(self.groups.__getitem__, found))
+                if None in groups:
+                    digests[n] = None
+                if digests[n]:
+                    digests[n].update((";" * bool(codes[n]) + ";".join(groups)).encode())
+                    codes[n].append(np.array(found, np.int32))
+            waiting.clear()
+
+        for n, text in enumerate(texts):
+            for parts in self._stretches(text) if text else ():
+                waiting.append((n, parts))
+                size += len(parts)
+                if size > self.stretch:
+                    finish()
+                    size = 0
+        finish()
+        return [self._described(digest, own) for digest, own in zip(digests, codes)]
+
+    def _described(self, digest, codes: list[np.ndarray]) -> tuple:
+        if digest is None:
+            return 0, 0, 0, 0, "", b""
         parts = np.concatenate(codes)
         self.used.append(parts)
         sizes = np.frombuffer(self.sizes, np.int32).reshape(-1, 4)[parts].sum(axis=0, dtype=np.int64)
@@ -159,8 +197,8 @@ class Block:
         ends = np.frombuffer(self.part_ends, np.int32)
         pairs = np.frombuffer(self.part_pairs, np.int32)
         links = np.bincount(pairs, np.repeat(times, np.diff(ends, prepend=0)), len(self.pairs)).astype(np.int64)
-        both = np.array(list(self.pairs), np.int32).reshape(-1, 2)
-        return pairs.tobytes(), ends.tobytes(), both[:, 0], both[:, 1], links
+        both = np.array(list(self.pairs), np.int64)
+        return pairs.tobytes(), ends.tobytes(), both >> 32, both & (1 << 32) - 1, links
 
 
 def _aligned_blocks(docs: DataFrame, byte_level: bytes, pieces: bytes, block_bytes: int) -> DataFrame:
@@ -181,7 +219,7 @@ def _aligned_blocks(docs: DataFrame, byte_level: bytes, pieces: bytes, block_byt
             return rows({"block": [number]} | {name: [value] for (name, _), value in zip(_FIELDS[8:], table)})
 
         for part in slices(batches, "text", min(SLICE_BYTES, block_bytes)):
-            found = [block.align(text.as_py()) for text in part.column("text")]
+            found = block.align(part.column("text").to_pylist())
             yield rows({"block": [number] * len(found), "doc_id": part.column("doc_id").to_pylist()}
                        | {name: list(values) for (name, _), values in zip(_FIELDS[2:8], zip(*found))})
             size += part.column("text").nbytes

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimflow.llm.storage import saved
+from claimflow.llm.storage import in_sample, saved
 
 SAMPLE_VECTORS = 20_000
 CALIBRATION_QUERIES = 200
@@ -186,14 +186,16 @@ def nearest_neighbours(embeddings: DataFrame, is_query: str, k: int = 20, recall
     double precision.  A row is never its own neighbour; ties go to the
     smaller vec_id; fewer candidates give fewer rows.  Null vectors, zero
     vectors, those with a null or non-finite component and those of another
-    length than most take no part.  Further columns are ignored.
+    length than most take no part.  Of rows that share a vec_id the one with
+    the smallest vector counts.  Further columns are ignored.
     """
     rows = saved(usable_vectors(embeddings), "vectors")
+    if not rows.groupBy("vec_id").count().where("count > 1").isEmpty():
+        rows = saved(rows.groupBy("vec_id").agg(F.min("vector").alias("vector")), "distinct-vectors")
     facts = rows.agg(F.count(F.lit(1)), F.max(F.size("vector")), F.max(
         F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)))).first()
     count, dimensions, longest = facts[0], facts[1] or 0, facts[2] or 0.0
-    share = int(min(1.0, SAMPLE_VECTORS / max(count, 1)) * 1_000_000)
-    sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < share).orderBy("vec_id").select("vector").toArrow()
+    sample = rows.where(in_sample("vec_id", min(1.0, SAMPLE_VECTORS / max(count, 1)))).orderBy("vec_id").select("vector").toArrow()
     points = _matrix(sample["vector"].combine_chunks(), dimensions) if sample.num_rows else np.zeros((0, dimensions))
     tree = Tree.fit(points, longest, min(-(-count // LEAF_VECTORS), SAMPLE_VECTORS // 16))
 

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.llm.storage import in_sample
 from claimflow.llm.words import Words, slices, split_words
 
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -252,7 +253,7 @@ def train_tagger(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS)
     ``WINDOWS_PER_DOCUMENT`` per document.  None if the sample has no odd word.
     """
     share = min(1.0, training_documents / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
+    sample = docs.where(in_sample("doc_id", share)).select("text")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):

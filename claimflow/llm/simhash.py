@@ -150,3 +150,26 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     by_bits = grouped.join(first, "root").select("bits", "component_id")
     return prints.join(by_bits, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group: that of the smallest id.
+
+    Texts are matched with the chosen ids alone, and never sorted or compared
+    again.  Only rows whose id is null or repeated need more.  Where several
+    rows have a group's smallest id, each of their fingerprints stays once, so
+    different texts under one id all do.  The same holds for rows without an
+    id, which go if a document with an id is near.
+    """
+    groups = saved(near_duplicate_groups(docs, shingle_words, radius), "near-duplicate-groups")
+    unclear = saved(groups.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id"), "unclear-ids")
+    first = groups.where("doc_id = component_id").select("doc_id")
+    if unclear.isEmpty():
+        return docs.join(first, "doc_id", "left_semi")
+    clear = docs.join(first.join(unclear, "doc_id", "left_anti"), "doc_id", "left_semi")
+    written = F.udf(lambda text: f"{fingerprint(text, shingle_words):016x}", "string")
+    own = docs.join(unclear.withColumnRenamed("doc_id", "_unclear"), F.col("doc_id").eqNullSafe(F.col("_unclear")), "left_semi")
+    group = groups.select(F.col("fingerprint").alias("_print"), F.col("component_id").alias("_group")).distinct()
+    rest = (own.withColumn("_own_print", written("text")).join(group, F.col("_own_print") == F.col("_print"))
+            .where(F.col("doc_id").eqNullSafe(F.col("_group"))).dropDuplicates(["doc_id", "_print"]))
+    return clear.unionByName(rest.select(*docs.columns))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from claimflow.session import work_path
 
@@ -21,3 +22,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def read_corpus(spark, location: str, name: str, *columns: str) -> DataFrame:
     """Chosen columns of the Parquet table ``name`` below ``location``."""
     return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet").select(*columns)
+
+
+def in_sample(key: str, share: float) -> Column:
+    """Whether a row belongs to a sample of about ``share`` of all keys, however small the share."""
+    return F.shiftrightunsigned(F.xxhash64(key), 1) <= F.lit(int(share * (2 ** 63 - 1024)))

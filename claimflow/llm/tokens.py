@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -10,7 +13,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Words whose ids a worker remembers between batches; when there are more, those of the latest batch stay.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
+# Word pieces remembered for new words; when there are more, all are forgotten.
+REMEMBERED_PIECES = 300_000
+# Pieces that the tokenizer cuts lower-case text into, and words of letters and signs that surely have only these.
+_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w]|_)+")
+# "<" is left out since the tokenizer's special tokens start with it.
+_ORDINARY = re.compile(r"[!-;=-~À-ÖØ-öø-ɏ]+")
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -39,10 +48,15 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: bytes):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_buffer(definition)
+        # The same without its own lower-casing and cutting, for pieces that are lower-case and cut already.
+        self.bare = Tokenizer.from_buffer(definition)
+        self.bare.normalizer = normalizers.Sequence([])
+        self.bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.pieces: dict[str, bytes] = {}
         # Ids of remembered words lie one after another in ``ids``; word n starts at ``starts[n]``.
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
@@ -55,16 +69,30 @@ class WordTokenizer:
         self.ids = self.ids[np.arange(starts[-1]) + np.repeat(self.starts[numbers] - starts[:-1], length)]
         self.known, self.starts = dict(zip(words, range(len(words)))), starts
 
+    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
+        """32-bit ids of each word; ordinary words from those of their pieces, which many new words share."""
+        def encoded(tokenizer, texts: list[str]) -> Iterator[bytes]:
+            for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                yield array("I", found.ids).tobytes()
+
+        cut = [_PIECES.findall(word.lower()) if _ORDINARY.fullmatch(word) else None for word in words]
+        if len(self.pieces) > REMEMBERED_PIECES:
+            self.pieces.clear()
+        new = [p for p in dict.fromkeys(chain.from_iterable(filter(None, cut))) if p not in self.pieces]
+        self.pieces.update(zip(new, encoded(self.bare, new)))
+        others = encoded(self.tokenizer, [word for word, pieces in zip(words, cut) if pieces is None])
+        for pieces in cut:
+            yield next(others) if pieces is None else b"".join(map(self.pieces.__getitem__, pieces))
+
     def _learn(self, words: list[str]) -> None:
         ids, lengths = [self.ids], []
         for start in range(0, len(words), 20_000):
-            part = [e.ids for e in self.tokenizer.encode_batch_fast(words[start:start + 20_000],
-                                                                    add_special_tokens=False)]
+            part = list(self._word_ids(words[start:start + 20_000]))
             lengths += map(len, part)
-            ids.append(np.fromiter(chain.from_iterable(part), np.uint32))
+            ids.append(np.frombuffer(b"".join(part), np.uint32))
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.ids = np.concatenate(ids)
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths, dtype=np.int64)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths, dtype=np.int64) // 4])
 
     def _numbers(self, words: list[str]) -> np.ndarray:
         """The remembered number of each distinct word."""

@@ -46,7 +46,7 @@ def revisits(pages: DataFrame, least_bytes: int = REVISIT_FROM_BYTES) -> DataFra
     keys = saved(keys, "payload-digests")
     shared = keys.groupBy("digest", "size").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
     return (keys.join(shared.where("n > 1"), ["digest", "size"])
-            .where("page_id <> refers_to").select("page_id", "refers_to"))
+            .where("page_id <> refers_to").select("page_id", "refers_to").distinct())
 
 
 def record(page_id: int, url: str | None, html: str | None, refers_to: int | None, date: str) -> bytes:

@@ -88,4 +88,4 @@ def test_empty_table(spark, definitions):
 def test_long_texts_are_cut_without_effect(definitions):
     tokenizers = TokenPair(*definitions)
     text = "the same words,  and\n more of them \n  again " * 30
-    assert Block(tokenizers, stretch=25).align(text) == Block(tokenizers).align(text)
+    assert Block(tokenizers, stretch=25).align([text, None, text]) == Block(tokenizers).align([text, None, text])

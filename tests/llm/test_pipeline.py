@@ -42,8 +42,9 @@ def test_stages(spark, corpus):
     stages = dict(corpus_pipeline.STAGES)
     ids = lambda df: {r["doc_id"] for r in df.select("doc_id").collect()}
     everything = ids(docs)
-    clean = stages["toxicity"](spark, docs, folder)
-    assert clean.schema == docs.schema
+    clean = stages["toxicity"](spark, docs.selectExpr("*", "doc_id AS Score", "'x' AS predicted"), folder)
+    assert clean.where("Score <> doc_id OR predicted <> 'x'").isEmpty()
+    assert clean.columns == [*docs.columns, "Score", "predicted"]
     gone = everything - ids(clean)
     assert gone <= toxic and len(gone) >= 0.9 * len(toxic)
     assert everything - ids(stages["near_duplicates"](spark, docs, folder)) == {2, 301}

@@ -11,6 +11,7 @@ from itertools import product
 
 import numpy as np
 
+from claimflow.llm.storage import in_sample
 from claimflow.llm.secrets import (ASSIGNMENT, Tagger, pattern_spans, redact_secrets, secret_spans,
                                    spans_text, train_tagger)
 
@@ -82,3 +83,10 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert train_tagger(docs) is None
     assert secret_spans(docs, None).collect() == []
+
+
+def test_samples_of_any_share(spark):
+    rows = spark.range(200_000)
+    assert rows.where(in_sample("id", 1.0)).count() == 200_000
+    assert 30 < rows.where(in_sample("id", 5e-4)).count() < 200
+    assert rows.where(in_sample("id", 1e-12)).count() == 0

@@ -7,7 +7,7 @@ import random
 import xxhash
 
 from claimflow.llm.components import connected_components
-from claimflow.llm.simhash import connecting_links, fingerprint, fingerprint_links, near_duplicate_groups
+from claimflow.llm.simhash import connecting_links, fingerprint, fingerprint_links, near_duplicate_groups, one_of_each_group
 
 
 def plain_fingerprint(text, n=3):
@@ -87,3 +87,15 @@ def test_groups_of_odd_documents(spark):
     want = sorted((ids[k], f"{prints[k]:016x}", ids[g]) for k, g in enumerate(plain_groups(prints, 2)))
     assert got == want
     assert near_duplicate_groups(docs.limit(0)).collect() == []
+
+
+def test_one_row_of_each_group(spark):
+    long = "one two three four five six seven eight nine ten"
+    rows = [(5, long), (3, long), (3, long), (3, "another text under the same id as before"), (None, long),
+            (None, "a text that has no id at all"), (None, "a text that has no id at all"), (9, None), (8, ""), (7, "alone here")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, fingerprint string")
+    got = sorted(map(tuple, one_of_each_group(docs).collect()), key=repr)
+    assert got == sorted([(3, long, "x"), (3, rows[3][1], "x"), (None, rows[5][1], "x"), (8, "", "x"), (7, "alone here", "x")], key=repr)
+    clear = docs.where("doc_id > 4")
+    assert {r["doc_id"] for r in one_of_each_group(clear).collect()} == {5, 8, 7}
+    assert one_of_each_group(docs.limit(0)).collect() == []
