@@ -6,6 +6,12 @@ benchmark passages go, secrets are blacked out, and the rest is packed.
 Every stage's result is written as Parquet and read back, so a failure
 costs one stage at most.
 
+Null and empty texts pass every stage, as near duplicates of each other; texts
+may have any length.  Documents without an id stay unless one with an id is
+near, different texts that share an id both do, and repeated rows count as
+near duplicates.  An empty table gives an empty result.  Further columns are
+kept up to packing, whatever their names.
+
     corpus_pipeline.run(spark, "s3://bucket/corpus")
 """
 
@@ -17,22 +23,23 @@ from pyspark.sql import functions as F
 from claimflow.llm.decontamination import benchmark_matches
 from claimflow.llm.packing import pack_documents
 from claimflow.llm.secrets import redact_secrets, train_tagger
-from claimflow.llm.simhash import near_duplicate_groups
+from claimflow.llm.simhash import one_of_each_group
 from claimflow.llm.storage import read_corpus, saved
 from claimflow.llm.tokens import default_tokenizer, tokenizer_bytes
 from claimflow.llm.toxicity import score_toxicity, toxicity_model
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject; columns called like its results keep their values."""
     model = toxicity_model(docs, read_corpus(spark, sf_dir, "labels", "doc_id", "toxic"))
-    return score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    set_aside = {name: f"_own_{name}" for name in docs.columns if name.lower() in ("score", "predicted")}
+    clean = score_toxicity(docs.withColumnsRenamed(set_aside), model).where("predicted = 0").drop("score", "predicted")
+    return clean.withColumnsRenamed({own: name for name, own in set_aside.items()}).select(*docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, once."""
-    kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The document with the smallest id of each near-duplicate group."""
+    return one_of_each_group(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
