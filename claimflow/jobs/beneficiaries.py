@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 # Zone of the export's local date text.
 EXPORT_ZONE = "+03:00"
 PAGE_SIZE = 50_000
+# Unreadable dates that an export names in its log; unreadable_document_dates lists all.
+REPORTED = 100
 
 
 def _docs(spark: SparkSession, location: Location) -> DataFrame:
@@ -48,6 +50,11 @@ def localize_document_dates(spark: SparkSession, location: str, zone: str = EXPO
     return plan.localized_dates(_docs(spark, location), zone)
 
 
+def unreadable_document_dates(spark: SparkSession, location: Location) -> DataFrame:
+    """Timestamps that exports write unchanged because no instant can be read from them."""
+    return plan.unreadable_dates(_docs(spark, location))
+
+
 def beneficiary_page(spark: SparkSession, location: str, cursor: str | None = "M",
                      page_size: int = PAGE_SIZE) -> DataFrame:
     """One key-ordered page of documents after a cursor key."""
@@ -76,6 +83,9 @@ def export_beneficiaries(docs: DataFrame, target: str, fields: Sequence[str] = p
         rows = rows.where(F.col("doc_id") > F.lit(after))
     written = export_csv(rows, target, list(fields), order_by="doc_id", header=header,
                          append=after is not None)
+    if zone is not None:
+        for row in plan.unreadable_dates(docs).where(F.col("field").isin(list(fields))).limit(REPORTED).collect():
+            log.warning("%s of document %s is no timestamp, exported as it is: %s", row.field, row.doc_id, row.value)
     return written
 
 

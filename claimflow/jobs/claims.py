@@ -7,12 +7,13 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.jobs.common import claims_from, claims_input, providers_from
+from claimflow.jobs.common import board_responses, claims_from, claims_input, providers_from
 from claimflow.plans import claims as plan
 from claimflow.plans.beneficiaries import member_details
 from claimflow.plans.providers import quarantined_provider_items, rejected_board_responses
 from claimflow.session import work_path
-from claimflow.sinks.tables import replace_catalog_table, replace_table, timed_replace
+from claimflow.sinks.tables import counted_write, replace_catalog_table, replace_table, timed_replace
+from claimflow.sinks.versions import list_versions, publish_version, roll_back
 from claimflow.sources.jdbc import read_jdbc, replace_jdbc_table
 from claimflow.sources.tables import Location, read_table
 
@@ -39,13 +40,26 @@ def refresh_claims(spark: SparkSession, location: Location, target: str | None =
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         replace_catalog_table(claims, catalog_table, target, bucket_by="invoiceid", buckets=buckets)
         published = spark.table(catalog_table)
+        rows = published.count()
     else:
-        replace_table(claims, target, fmt, options=options)
+        rows = counted_write(claims, target, fmt, options=options)
         published = spark.read.schema(claims.schema).format(fmt).options(**(options or {})).load(target)
-    log.info("Loaded %d rows into %s.", published.count(), catalog_table or target)
+    log.info("Loaded %d rows into %s.", rows, catalog_table or target)
     return published
 
 
+def publish_claims_version(spark: SparkSession, location: Location, table: str, claims: DataFrame | None = None) -> DataFrame:
+    """Publish ``claims``, by default those of the sources, as the next version of ``table``; returns all versions."""
+    rows = publish_version(claims_from(spark, location) if claims is None else claims, table)
+    log.info("Loaded %d rows into a new version of %s.", rows, table)
+    return list_versions(spark, table)
+
+
+def roll_back_claims(spark: SparkSession, table: str) -> DataFrame:
+    """Put the claims published before the current version back; returns the table's rows."""
+    return roll_back(spark, table)
+
+
 def refresh_claims_no_provider(spark: SparkSession, location: str, target: str | None = None,
                                catalog_table: str | None = None) -> DataFrame:
     """Four-table refresh without the provider lookup.
@@ -99,10 +113,10 @@ def load_providers(spark: SparkSession, location: str, target: str | None = None
     the chosen fetch whose code is not an integer).
     """
     root = target or work_path(spark, "providers")
-    responses = read_table(spark, location, "board_responses")
+    responses = board_responses(spark, location)
     replace_table(rejected_board_responses(responses), f"{root}/rejected_fetches")
     replace_table(quarantined_provider_items(responses), f"{root}/quarantined_items")
-    replace_table(providers_from(spark, location), f"{root}/providers")
+    replace_table(providers_from(spark, location, responses), f"{root}/providers")
     return spark.read.parquet(f"{root}/providers")
 
 

@@ -10,14 +10,21 @@ from claimflow.session import checkpointed
 from claimflow.sources.tables import Location, read_table
 
 
-def providers_from(spark: SparkSession, location: Location) -> DataFrame:
+def board_responses(spark: SparkSession, location: Location) -> DataFrame:
+    """The board responses; those of a live source are fetched once and stored for all that read them."""
+    responses = read_table(spark, location, "board_responses")
+    live = not isinstance(location, str) and isinstance(location["board_responses"], DataFrame)
+    return checkpointed(responses) if live else responses
+
+
+def providers_from(spark: SparkSession, location: Location, responses: DataFrame | None = None) -> DataFrame:
     """The providers table, parsed from the board responses once per job.
 
     Materialised (checkpointed to the shared folder) so the size check of
     the broadcast lookup and the join itself read the same small table
     instead of parsing every response body twice.
     """
-    return checkpointed(load_providers(read_table(spark, location, "board_responses")))
+    return checkpointed(load_providers(board_responses(spark, location) if responses is None else responses))
 
 
 def claims_from(spark: SparkSession, location: Location, with_providers: bool = True) -> DataFrame:

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.jobs.common import providers_from
+from claimflow.jobs.common import board_responses, providers_from
 from claimflow.plans.beneficiaries import wide_table
 from claimflow.plans.claims import enrich_claims
 from claimflow.plans.providers import quarantined_provider_items
@@ -31,8 +31,9 @@ def build_claims_dataset(spark: SparkSession, location: Location, target: str |
     target = target or work_path(spark, "claims_dataset")
     for name in EXTRACTS:
         replace_table(read_table(spark, location, name), table_path(target, name))
-    replace_table(providers_from(spark, location), table_path(target, "providers"))
-    replace_table(quarantined_provider_items(read_table(spark, location, "board_responses")),
+    responses = board_responses(spark, location)
+    replace_table(providers_from(spark, location, responses), table_path(target, "providers"))
+    replace_table(quarantined_provider_items(responses),
                   table_path(target, "quarantined_provider_items"))
     replace_wide_table(wide_table(read_table(spark, location, "beneficiary_docs")),
                        table_path(target, "beneficiaries"))

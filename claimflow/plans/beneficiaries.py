@@ -56,7 +56,8 @@ def export_value(fields_col: Column, name: str, zone: str | None = None) -> Colu
     kind = type_key(value)
     text = F.coalesce(value_text(value), F.lit(""))
     if zone is not None and "DATE" in name:
-        local = format_in_zone(value_text(value).cast("timestamp"), zone, separator=" ")
+        # A timestamp that cannot be read is written as it is; see unreadable_dates.
+        local = F.coalesce(format_in_zone(value_text(value).try_cast("timestamp"), zone, separator=" "), text)
         text = F.when(kind == "timestampValue", local).otherwise(text)
     return F.when(~has_field(fields_col, name), F.lit(ABSENT_TEXT)).otherwise(text)
 
@@ -137,13 +138,22 @@ def member_details(docs: DataFrame) -> DataFrame:
             .agg(F.min_by("details", "order").alias("details")).select("beneficiary_member", "details.*"))
 
 
-def localized_dates(docs: DataFrame, zone: str) -> DataFrame:
-    """Top-level ``DATE`` fields holding timestamps, shown in ``zone``."""
+def _dated_fields(docs: DataFrame) -> DataFrame:
+    """Top-level ``DATE`` fields holding timestamps, read where they can be."""
     exploded = exploded_fields(latest_versions(docs))
     dated = exploded.where(F.col("field").contains("DATE") & (F.col("type") == "timestampValue"))
-    utc = F.col("value").cast("timestamp")
-    return dated.select("doc_id", "field", utc.alias("utc_value"),
-                        format_in_zone(utc, zone).alias("local_text"))
+    return dated.select("doc_id", "field", "value", F.col("value").try_cast("timestamp").alias("utc_value"))
+
+
+def localized_dates(docs: DataFrame, zone: str) -> DataFrame:
+    """Top-level ``DATE`` timestamps shown in ``zone``; those that cannot be read as they are, without an instant."""
+    return _dated_fields(docs).select("doc_id", "field", "utc_value", F.coalesce(
+        format_in_zone(F.col("utc_value"), zone), "value").alias("local_text"))
+
+
+def unreadable_dates(docs: DataFrame) -> DataFrame:
+    """Timestamps in ``DATE`` fields that no instant can be read from: doc_id, field and value."""
+    return _dated_fields(docs).where("utc_value IS NULL").select("doc_id", "field", "value")
 
 
 def capped_pages(docs: DataFrame, page_size: int, cap: int) -> DataFrame:

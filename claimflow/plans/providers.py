@@ -171,7 +171,7 @@ REJECTED_RESPONSES_SQL = r"""
 WITH r AS (
   SELECT fetch_id, board_id, fetched_at,
     CASE WHEN NOT json_valid(body) OR try(json_type(body)) IS DISTINCT FROM 'OBJECT' THEN 'not_json'
-         WHEN try(json_type(body, '$.data')) IS DISTINCT FROM 'OBJECT' THEN 'no_data'
+         WHEN coalesce(try(json_type(body, '$.data')), 'NULL') = 'NULL' THEN 'no_data'
          WHEN try(json_type(body, '$.data.boards')) IS DISTINCT FROM 'ARRAY'
               OR json_array_length(body, '$.data.boards') = 0 THEN 'no_boards'
          WHEN len(list_filter(json_extract(body, '$.data.boards[0].items[*]'),

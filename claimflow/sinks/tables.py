@@ -11,7 +11,8 @@ import logging
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,14 @@ def replace_table(df: DataFrame, target: str, fmt: str = "parquet",
     writer.save(target)
 
 
+def counted_write(df: DataFrame, target: str, fmt: str = "parquet", partition_by: Sequence[str] = (),
+                  options: dict[str, str] | None = None) -> int:
+    """Replace the table at ``target`` with ``df``; returns its rows, counted while they are written."""
+    seen = Observation()
+    replace_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), target, fmt, partition_by, options)
+    return seen.get["rows"]
+
+
 def replace_catalog_table(df: DataFrame, name: str, location: str | None = None,
                           fmt: str = "parquet", bucket_by: str | None = None,
                           buckets: int | None = None) -> None:
@@ -88,8 +97,7 @@ def count_rows(spark: SparkSession, target: str, fmt: str = "parquet") -> int:
 def timed_replace(df: DataFrame, target: str, fmt: str = "parquet") -> tuple[int, float]:
     """Replace ``target`` with ``df``; return (rows loaded, seconds taken)."""
     started = time.perf_counter()
-    replace_table(df, target, fmt)
+    rows = counted_write(df, target, fmt)
     seconds = time.perf_counter() - started
-    rows = count_rows(df.sparkSession, target, fmt)
     log.info("loaded %d rows into %s in %.2f s", rows, target, seconds)
     return rows, seconds

@@ -43,7 +43,8 @@ def classify_fetches(responses: DataFrame) -> DataFrame:
         items, lambda item: F.coalesce(F.size(item["column_values"]) <= 0, F.lit(True)))
     reason = (
         F.when(F.col("_keys").isNull(), F.lit("not_json"))
-        .when(~F.array_contains("_keys", "data") | F.col("parsed.data").isNull(), F.lit("no_data"))
+        # Read apart from the schema, in which a value of another type is null too.
+        .when(F.from_json("body", "map<string,string>")["data"].isNull(), F.lit("no_data"))
         .when(F.coalesce(F.size("parsed.data.boards") <= 0, F.lit(True)), F.lit("no_boards"))
         .when(F.coalesce(item_without_value, F.lit(False)), F.lit("no_column_value"))
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 
+import duckdb
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -134,6 +136,35 @@ def test_incremental_refresh_takes_late_lines(spark, sf001, tmp_path):
     assert_same_bag(df, duck(sf001), incremental_sql())
 
 
+def test_incremental_refresh_follows_lookups(spark, sf001, tmp_path):
+    """A new card, a changed and a removed encounter and renamed providers reach the claims of old invoices."""
+    src = landing(sf001, str(tmp_path / "land"), "invoice_updates", 1)
+    root = str(tmp_path / "run")
+    first = stream_claims.refresh_claims_incremental(spark, src, root, buckets=8).count()
+
+    def change(table: str, edit) -> None:
+        path = os.path.join(src, f"{table}.parquet", "part-000.parquet")
+        rows = pq.read_table(path)
+        pq.write_table(pa.Table.from_pylist(edit(rows.to_pylist()), rows.schema), path)
+
+    encounters = pq.read_table(os.path.join(sf001, "encounters.parquet")).to_pylist()
+    member = next(e["member_id"] for e in encounters if e["member_id"])
+    change("cards", lambda rows: rows + [{"id": -1, "beneficiary_id": member, "status": "ACTIVE", "card_type": None}])
+    assert stream_claims.refresh_claims_incremental(spark, src, root).count() >= first
+    change("encounters", lambda rows: [{**rows[50], "encounter_code": "changed"}, *rows[:50], *rows[52:]])
+    change("board_responses", lambda rows: [r | {"body": r["body"].replace('"text": "', '"text": "New ') if r["body"] else r["body"]} for r in rows[:-4]])
+    df = stream_claims.refresh_claims_incremental(spark, src, root)
+    assert_same_bag(df, duck_folder(src), incremental_sql())
+
+
+def duck_folder(location: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for table in STATIC:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{location}/{table}.parquet/*.parquet')")
+    return con
+
+
 def test_compare_versions(spark):
     old = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "x"), (4, "x")], "invoiceid long, status string")
     new = spark.createDataFrame([(1, "a"), (2, None), (3, "X"), (5, "x")], "invoiceid long, status string")
