@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
-from claimflow.llm.licences import NOTICES, _longest_rising, align, licence_matches
+from claimflow.llm.licences import NOTICES, Notice, _longest_rising, align, licence_matches
 
 
 def test_longest_rising_run():
@@ -32,15 +32,41 @@ def test_alignment_is_a_common_subsequence():
 def test_notices_are_found(spark):
     rng = random.Random(3)
     filler = lambda k: " ".join(rng.choices(["the", "of", "this", "is", "version", "lorem", "under"], k=k))
-    texts = [None, "", filler(3000), "the license of a public work"]
-    wanted = set()
-    for k, (name, notice) in enumerate(NOTICES):
+    texts, wanted = [None, "", filler(3000), "the license of a public work", "... -- !"], set()
+    for k, (name, _, notice) in enumerate(NOTICES):
         texts.append(f"{filler(50 * k)}\n{notice.upper()}\n{filler(40)}")
         wanted.add((len(texts) - 1, name))
-    changed = NOTICES[5][1].replace("work", "software").replace("licensed", "now licensed")
-    texts += [f"{filler(9)} {changed} {filler(9)}", NOTICES[4][1] + " " + filler(5000) + " " + NOTICES[7][1]]
-    wanted |= {(len(texts) - 2, "GPL-3.0"), (len(texts) - 1, "CC-BY-NC-4.0"), (len(texts) - 1, "MIT")}
+    examples = {
+        "Plain prose. Released under the MIT License. Released under the MIT License. Plain prose": ["MIT"],
+        "Released under the BSD License.": ["BSD"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This software is now licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "Released under the MIT License. " + filler(5000) + " Licensed under CC BY-NC 4.0.": ["MIT", "CC-BY-NC-4.0"],
+        "Released under the House License. This work is licensed under the GNU General Public License, version 4.": [],
+    }
+    for text, names in examples.items():
+        texts.append(text)
+        wanted |= {(len(texts) - 1, name) for name in names}
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, licence string")
     rows = licence_matches(docs).collect()
     assert {(r["doc_id"], r["licence"]) for r in rows} == wanted and len(rows) == len(wanted)
     assert licence_matches(docs.limit(0)).collect() == []
+    assert len(licence_matches(docs.union(docs)).collect()) == 2 * len(rows)
+
+
+def test_windows_lose_no_match():
+    """Against an alignment at every word of the text."""
+    rng = random.Random(6)
+    notices = [Notice(*n) for n in NOTICES]
+    for _ in range(150):
+        words = []
+        for notice in rng.choices(notices, k=3):
+            words += rng.choices(["the", "license", "public", "x", "y"], k=rng.randrange(6))
+            words += [w for w in notice.words if rng.random() < 0.93]
+        for notice in notices:
+            at = [k for k, w in enumerate(words) if w in notice.telling]
+            tried = [m for s in notice.windows(at) if (m := notice.match(words, s))]
+            everywhere = [m for s in range(len(words)) if (m := notice.match(words, s))]
+            # Anchors depend a little on where a window starts, so counts may differ by a word or two.
+            assert bool(tried) == bool(everywhere)
+            assert max(everywhere, default=(0,))[0] - max(tried, default=(0,))[0] <= 2
