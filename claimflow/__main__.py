@@ -23,7 +23,7 @@ from collections.abc import Callable
 PACKAGES = ("claimflow.jobs", "claimflow.streaming")
 # Modules of shared helpers, not jobs.
 HELPER_MODULES = ("claimflow.jobs.common", "claimflow.streaming.sources")
-HELPERS = ("materialise_header",)
+HELPERS = ("materialised_header",)
 
 
 def discover_jobs() -> dict[str, Callable]:

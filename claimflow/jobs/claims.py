@@ -6,14 +6,19 @@ import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimflow.jobs.common import board_responses, claims_from, claims_input, providers_from
 from claimflow.plans import claims as plan
 from claimflow.plans.beneficiaries import member_details
-from claimflow.plans.providers import quarantined_provider_items, rejected_board_responses
-from claimflow.session import work_path
+from claimflow.plans.imports import typed_rows
+from claimflow.plans.providers import provider_dimension_history, quarantined_provider_items, rejected_board_responses
+from claimflow.plans.pseudonyms import pseudonymize
+from claimflow.schemas import CLAIMS
+from claimflow.session import checkpointed, work_path
 from claimflow.sinks.tables import counted_write, replace_catalog_table, replace_table, timed_replace
 from claimflow.sinks.versions import list_versions, publish_version, roll_back
+from claimflow.sources.boards import MAIN_BOARD
 from claimflow.sources.jdbc import read_jdbc, replace_jdbc_table
 from claimflow.sources.tables import Location, read_table
 
@@ -170,3 +175,36 @@ def claims_join_losses(spark: SparkSession, location: str) -> DataFrame:
                             read_table(spark, location, "encounters"),
                             read_table(spark, location, "cards"),
                             providers_from(spark, location))
+
+
+def enrich_claims_with_past_providers(spark: SparkSession, location: Location) -> DataFrame:
+    """Claims, also of providers on no board today, with the provider name of the invoice date."""
+    periods = checkpointed(provider_dimension_history(board_responses(spark, location)).where(F.col("board_id") == MAIN_BOARD))
+    return plan.with_past_providers(claims_from(spark, location, with_providers=False), periods)
+
+
+def pseudonymize_claims(spark: SparkSession, location: Location, secret: str, target: str | None = None,
+                        claims_table: str | None = None) -> DataFrame:
+    """Publish the claims with pseudonyms for members, cards, visits, lines and invoices.
+
+    The same ``secret`` gives the same pseudonyms in every run; it is written nowhere.
+    """
+    target = target or work_path(spark, "pseudonymous_claims")
+    rows, _ = timed_replace(pseudonymize(claims_input(spark, location, claims_table), secret), target)
+    log.info("Loaded %d pseudonymous claims into %s.", rows, target)
+    return spark.read.parquet(target)
+
+
+def import_claims_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Replace the claims table at ``target`` with claims that arrived as CSV files.
+
+    The files have a header and the columns of :func:`export_claims_csv`; the
+    order of day and month is found for each date column from all its values.
+    """
+    target = target or work_path(spark, "imported_claims")
+    text = ", ".join(f"{f.name} string" for f in CLAIMS)
+    delivered = spark.read.schema(text).csv(folder, header=True, multiLine=True, escape='"', encoding="UTF-8",
+                                            enforceSchema=False, emptyValue="", nullValue="\u0000")
+    rows, _ = timed_replace(typed_rows(delivered, CLAIMS), target)
+    log.info("Loaded %d claims from %s.", rows, folder)
+    return spark.read.schema(CLAIMS).parquet(target)

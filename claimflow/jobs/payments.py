@@ -48,3 +48,8 @@ def invoice_payment_model(spark: SparkSession, location: Location, model_path: s
 def score_invoice_payments(spark: SparkSession, location: Location, model_path: str) -> DataFrame:
     """How likely each invoice is to be paid, by a saved model."""
     return model_plan.score_payments(PipelineModel.load(model_path), read_table(spark, location, "invoices"), "id")
+
+
+def payment_development(spark: SparkSession, location: Location) -> DataFrame:
+    """How much of each month's invoicing was paid after no, one, two and more months."""
+    return plan.payment_development(read_table(spark, location, "invoices"), read_table(spark, location, "invoice_payments"))

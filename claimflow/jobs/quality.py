@@ -34,3 +34,9 @@ def line_provider_mismatch(spark: SparkSession, location: str) -> DataFrame:
     """Pairs of invoice provider and line provider that differ, with line and invoice counts."""
     return plan.line_provider_mismatch(read_table(spark, location, "invoice_lines"),
                                        read_table(spark, location, "invoices"))
+
+
+def double_billed_services(spark: SparkSession, location: str) -> DataFrame:
+    """Services that several invoices bill for the same member and day."""
+    return plan.double_billed_services(read_table(spark, location, "invoices"), read_table(spark, location, "invoice_lines"),
+                                       read_table(spark, location, "encounters"))

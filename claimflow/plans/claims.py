@@ -66,6 +66,19 @@ def with_beneficiaries(claims: DataFrame, members: DataFrame) -> DataFrame:
             .drop("beneficiary_member"))
 
 
+def with_past_providers(claims: DataFrame, periods: DataFrame) -> DataFrame:
+    """``claims`` with the ``provider_name`` valid when the invoice's day ended (UTC), null if there was none.
+
+    ``periods`` are the validity periods of one board's provider names.
+    """
+    end_of_day = F.date_add("invoice_date", 1).cast("timestamp")
+    own = broadcast_if_small(periods.select(F.col("mondayapi_code").alias("_code"), "valid_from", "valid_to",
+                                            F.col("mondayapi_name").alias("provider_name")))
+    valid = (F.col("valid_from") < end_of_day) & (F.col("valid_to").isNull() | (F.col("valid_to") >= end_of_day))
+    return (claims.join(own, (F.col("invoiceprovider") == F.col("_code")) & valid, "left")
+            .select(*claims.columns, "provider_name"))
+
+
 def as_text(claims: DataFrame) -> DataFrame:
     """Every column as export text: null as empty text, wall-clock times without a zone."""
     def text(field: T.StructField):

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.functions.columns import line_amount, strip_space
+
 
 def dedupe_rows(df: DataFrame) -> DataFrame:
     """One copy of each distinct row (all columns equal, nulls equal).
@@ -88,3 +90,32 @@ SELECT member_id, count(*) AS encounters FROM encounters e
 WHERE member_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cards c WHERE c.beneficiary_id = e.member_id)
 GROUP BY member_id
 """
+
+
+def double_billed_services(invoices: DataFrame, invoice_lines: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Services billed on two or more invoices for the same member and day.
+
+    Copies of a line or an encounter count once.  Lines are summed per invoice
+    before invoices of a service are put together.
+    """
+    billed = (invoice_lines.where("name IS NOT NULL AND quantity > 0 AND invoice_id IS NOT NULL").distinct()
+              .select("invoice_id", F.lower(strip_space("name")).alias("item"), line_amount().alias("amount")))
+    per_invoice = billed.groupBy("invoice_id", "item").agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("billed"))
+    visits = encounters.where("member_id IS NOT NULL AND started_on IS NOT NULL").distinct().select(
+        F.col("id").alias("encounter_id"), "member_id", F.to_date("started_on").alias("service_date"))
+    places = invoices.select(F.col("id").alias("invoice_id"), "encounter_id").join(visits, "encounter_id")
+    return (per_invoice.join(places, "invoice_id").groupBy("member_id", "service_date", "item")
+            .agg(F.array_sort(F.collect_list("invoice_id")).alias("invoice_ids"), F.sum("lines").alias("lines"),
+                 F.sum("billed").cast("decimal(38,2)").alias("billed"))
+            .where(F.size("invoice_ids") > 1))
+
+
+DOUBLE_BILLED_SQL = r"""
+SELECT e.member_id, CAST(e.started_on AS DATE) AS service_date,
+       lower(regexp_replace(l.name, '^\s+|\s+$', '', 'g')) AS item, list_sort(list(DISTINCT i.id)) AS invoice_ids,
+       count(*) AS lines, CAST(sum(l.quantity * l.price) AS DECIMAL(38,2)) AS billed
+FROM (SELECT DISTINCT * FROM invoice_lines) l JOIN invoices i ON l.invoice_id = i.id
+JOIN (SELECT DISTINCT * FROM encounters) e ON i.encounter_id = e.id
+WHERE l.name IS NOT NULL AND l.quantity > 0 AND e.member_id IS NOT NULL AND e.started_on IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(DISTINCT i.id) > 1
+"""

@@ -101,3 +101,9 @@ PROVIDERS = T.StructType([
     T.StructField("mondayapi_code", T.LongType()),
     T.StructField("mondayapi_name", T.StringType()),
 ])
+
+_CLAIM_TYPES = {"service_type": T.StringType(), "diagnosed_date": T.DateType(), "invoice_date": T.DateType(),
+                "invoiced_amount": T.DecimalType(12, 2), "invoice_linesname": T.StringType(), "price": T.DecimalType(12, 2),
+                "encounter_code": T.StringType(), "started_on": T.TimestampNTZType(), "status": T.StringType(),
+                "card_type": T.StringType(), "mondayapi_name": T.StringType()}
+CLAIMS = T.StructType([T.StructField(c, _CLAIM_TYPES.get(c, T.LongType())) for c in CLAIMS_COLUMNS])

@@ -61,6 +61,7 @@ def test_enrich_claims_stream_with_restart(spark, sf001, tmp_path):
     land(sf001, src, "invoice_lines", 4, sort_by="invoice_id", descending=True)
     df = stream_claims.stream_enrich_claims(spark, src, root, max_files_per_trigger=1)
     assert_same_bag(df, duck(sf001), CLAIMS_SQL)
+    assert sorted(os.listdir(root)) == ["_checkpoint", "claims"] and not spark.sql("SHOW TABLES LIKE 'claims_header*'").collect()
 
 
 def test_daily_billed_stream(spark, sf001, tmp_path):
