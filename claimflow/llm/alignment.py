@@ -30,7 +30,7 @@ from claimflow.llm.storage import saved
 from claimflow.llm.words import SLICE_BYTES, slices
 
 # Bytes of text whose distinct parts a task remembers at once.
-BLOCK_BYTES = 24 * 1024 * 1024
+BLOCK_BYTES = 8 * 1024 * 1024
 # Characters of a very long text that are cut into parts at once.
 STRETCH = 1 << 20
 # Where no token of either tokenizer goes on: a space that white space does not precede.
@@ -218,7 +218,7 @@ def _aligned_blocks(docs: DataFrame, byte_level: bytes, pieces: bytes, block_byt
             table = block.table()
             return rows({"block": [number]} | {name: [value] for (name, _), value in zip(_FIELDS[8:], table)})
 
-        for part in slices(batches, "text", min(SLICE_BYTES, block_bytes)):
+        for part in slices(batches, "text", min(SLICE_BYTES, block_bytes) // 4):
             found = block.align(part.column("text").to_pylist())
             yield rows({"block": [number] * len(found), "doc_id": part.column("doc_id").to_pylist()}
                        | {name: list(values) for (name, _), values in zip(_FIELDS[2:8], zip(*found))})
