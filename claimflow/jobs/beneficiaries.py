@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.plans import beneficiaries as plan
-from claimflow.session import work_path
+from claimflow.plans import members
+from claimflow.session import checkpointed, work_path
 from claimflow.sinks.csv_export import export_csv
-from claimflow.sinks.tables import read_wide_table, replace_wide_table
+from claimflow.sinks.tables import counted_write, read_wide_table, replace_table, replace_wide_table
+from claimflow.sources.collection import store_sorted, stored_page
 from claimflow.sources.documents import latest_versions
 from claimflow.sources.tables import Location, read_table
 
@@ -55,9 +57,36 @@ def unreadable_document_dates(spark: SparkSession, location: Location) -> DataFr
     return plan.unreadable_dates(_docs(spark, location))
 
 
+def build_member_dimension(spark: SparkSession, location: Location, target: str | None = None) -> DataFrame:
+    """Publish one clean row per member; values that cannot be read are set aside.
+
+    Below ``target``: ``members`` (the dimension) and ``unreadable_values``
+    (doc_id, field and value of everything that became null or, for an id that
+    is no integer, left its document out).
+    """
+    root = target or work_path(spark, "member_dimension")
+    cleaned = checkpointed(members.cleaned_documents(_docs(spark, location), EXPORT_ZONE))
+    unreadable = counted_write(members.unreadable_values(cleaned), f"{root}/unreadable_values")
+    replace_table(members.member_dimension(cleaned), f"{root}/members")
+    if unreadable:
+        log.warning("%d values could not be read, see %s/unreadable_values.", unreadable, root)
+    return spark.read.parquet(f"{root}/members")
+
+
+def store_sorted_beneficiaries(spark: SparkSession, location: Location, store: str | None = None) -> DataFrame:
+    """Store the latest documents in key order, for :func:`beneficiary_page` to read pages from."""
+    return store_sorted(_docs(spark, location), store or work_path(spark, "sorted_beneficiaries"))
+
+
 def beneficiary_page(spark: SparkSession, location: str, cursor: str | None = "M",
-                     page_size: int = PAGE_SIZE) -> DataFrame:
-    """One key-ordered page of documents after a cursor key."""
+                     page_size: int = PAGE_SIZE, store: str | None = None) -> DataFrame:
+    """One key-ordered page of documents after a cursor key.
+
+    With a ``store`` written by :func:`store_sorted_beneficiaries` only the
+    files that hold the page are read, else the landed collection.
+    """
+    if store is not None:
+        return stored_page(spark, store, cursor, page_size)
     return plan.page_after(_docs(spark, location), cursor, page_size)
 
 

@@ -127,7 +127,10 @@ def load_providers(spark: SparkSession, location: str, target: str | None = None
 
 def preview_claims(spark: SparkSession, location: str, claims_table: str | None = None) -> DataFrame:
     """Two rows of the claims table, in no particular order."""
-    return plan.preview(claims_input(spark, location, claims_table), 2)
+    if claims_table is not None:
+        return plan.preview(claims_input(spark, location, claims_table), 2)
+    sources = [read_table(spark, location, name) for name in ("invoices", "invoice_lines", "encounters", "cards")]
+    return plan.early_preview(*sources, providers_from(spark, location), 2)
 
 
 def enrich_claims_with_beneficiaries(spark: SparkSession, location: Location, target: str | None = None,

@@ -16,13 +16,16 @@ Hot members and hot invoices are split by adaptive skew-join handling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimflow.operators.joins import broadcast_if_small
 from claimflow.schemas import CLAIMS_COLUMNS, CLAIMS_NO_PROVIDER_COLUMNS
 
+# Lines that a preview follows to their partners, first few, then more.
+PREVIEW_LINES = (100, 2_000)
+
 
 def invoice_header(invoices: DataFrame, encounters: DataFrame, cards: DataFrame,
                    providers: DataFrame | None = None) -> DataFrame:
@@ -96,6 +99,35 @@ def preview(claims: DataFrame, n: int = 2) -> DataFrame:
     return claims.limit(n)
 
 
+def early_preview(invoices: DataFrame, invoice_lines: DataFrame, encounters: DataFrame, cards: DataFrame,
+                  providers: DataFrame, n: int = 2) -> DataFrame:
+    """``n`` claims rows, found without the full join where a few lines already give them.
+
+    The first lines are followed to their invoices, encounters and cards by
+    key; all joins are inner, so rows found in parts of the tables are claims
+    rows.  If too few lines have all their partners, the whole tables are joined.
+    """
+    spark = invoice_lines.sparkSession
+    for size in PREVIEW_LINES:
+        def partners(table: DataFrame, key: str, rows: list[Row], column: str) -> list[Row]:
+            wanted = {row[column] for row in rows} - {None}
+            return table.where(F.col(key).isin(*wanted)).take(size) if wanted else []
+
+        lines = invoice_lines.take(size)
+        invoiced = partners(invoices, "id", lines, "invoice_id")
+        visits = partners(encounters, "id", invoiced, "encounter_id")
+        held = partners(cards, "beneficiary_id", visits, "member_id")
+        parts = [spark.createDataFrame(rows, table.schema) for rows, table in (
+            (invoiced, invoices), (lines, invoice_lines), (visits, encounters), (held, cards))]
+        claims = enrich_claims(*parts, providers)
+        found = claims.take(n)
+        if len(found) == n:
+            return spark.createDataFrame(found, claims.schema)
+        if len(lines) < size:
+            break
+    return preview(enrich_claims(invoices, invoice_lines, encounters, cards, providers), n)
+
+
 def with_invoice_month(claims: DataFrame) -> DataFrame:
     """Add ``invoice_month``, the first day of the invoice date's month."""
     return claims.withColumn("invoice_month", F.trunc("invoice_date", "month"))
