@@ -22,7 +22,7 @@ from claimflow.llm.words import slices
 from claimflow.session import work_path
 
 # Ids packed together and written to one file: bounds the memory of a task.
-BLOCK_IDS = 16_000_000
+BLOCK_IDS = 4_000_000
 _COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "row", "offset"]
 SEGMENTS = ", ".join(f"{name} long" for name in _COLUMNS) + ", location string"
 
