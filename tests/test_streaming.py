@@ -174,6 +174,19 @@ def test_compare_versions(spark):
     assert claims_plan.version_differences(old, old).collect() == []
 
 
+def test_compared_versions_stay_where_they_are(spark):
+    """Only sums per invoice are shuffled; a null that moves to the next column is a change."""
+    schema = "invoiceid long, status string, card_type string"
+    old = spark.createDataFrame([(1, None, "a"), (2, "b", "b")], schema)
+    new = spark.createDataFrame([(1, "a", None), (2, "b", "b")], schema)
+    found = claims_plan.version_differences(old, new)
+    assert [tuple(r) for r in found.collect()] == [(1, 1, 1, "changed")]
+    with_copies = claims_plan.version_differences(old.union(old), old)
+    assert {tuple(r) for r in with_copies.collect()} == {(1, 2, 1, "changed"), (2, 2, 1, "changed")}
+    exchanges = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert exchanges and not any("status" in line or "card_type" in line for line in exchanges)
+
+
 def test_export_stream(spark, odd, tmp_path):
     src = landing(odd, str(tmp_path / "land"), "beneficiary_docs", 3, sort_by="update_time",
                   descending=True)
