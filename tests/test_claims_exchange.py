@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 
 import pytest
@@ -48,6 +49,8 @@ def test_pseudonyms(spark, sf0001, tmp_path):
                   for df in (claims, hidden[0])]
         assert groups[0] == groups[1]
         assert hidden[0].select(name).intersect(hidden[2].select(name).where(F.col(name).isNotNull())).isEmpty()
+        # Pseudonyms do not compress: longer ones would make up most of the table.
+        assert hidden[0].where(F.length(name) > 22).isEmpty()
     with pytest.raises(ValueError):
         jobs.pseudonymize_claims(spark, sf0001, "")
 
@@ -68,6 +71,18 @@ def test_imported_claims_equal_the_exported_ones(spark, sf0001, tmp_path):
     assert got.count() == expected.count() and got.exceptAll(expected).isEmpty()
 
 
+def test_exported_claims_are_compressed(spark, sf0001, tmp_path):
+    table, target = str(tmp_path / "claims"), str(tmp_path / "csv")
+    jobs.refresh_claims(spark, sf0001, table)
+    texts = jobs.export_claims_csv(spark, sf0001, target, claims_table=table)
+    names = [n for n in os.listdir(target) if n.startswith("part-")]
+    assert names and all(n.endswith(".csv.gz") for n in names)
+    back = spark.read.csv(target, header=True, multiLine=True, escape='"', emptyValue="", nullValue="\u0000")
+    assert back.count() == texts.count() and back.exceptAll(texts).isEmpty()
+    jobs.export_claims_csv(spark, sf0001, target, claims_table=table, compression="none")
+    assert all(n.endswith(".csv") for n in os.listdir(target) if n.startswith("part-"))
+
+
 def test_date_orders(spark):
     rows = spark.createDataFrame([("01/02/2024", "31/01/2024", "13/01/2024"), ("", "01/02/2024", "01/13/2024"),
                                   (None, "29/02/2024", "01/01/2024")], "both string, day string, neither string")
