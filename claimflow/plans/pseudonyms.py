@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import hmac
 
@@ -17,7 +18,9 @@ IDENTIFIERS = {"invoiceid": "invoice", "encounter_id": "encounter", "invoice_lin
 def pseudonymize(claims: DataFrame, secret: str, identifiers: dict[str, str] | None = None) -> DataFrame:
     """``claims`` with a keyed hash (HMAC-SHA-256) in place of every identifier; null stays null.
 
-    Equal ids of one kind get equal pseudonyms.  The key is no part of the
+    Equal ids of one kind get equal pseudonyms: 128 bits of the hash, as 22
+    characters of URL-safe base64, since pseudonyms do not compress and make
+    up most of the table.  The key is no part of the
     query plan, so it appears neither in logs nor in Spark's event history.
     """
     if not secret:
@@ -29,7 +32,8 @@ def pseudonymize(claims: DataFrame, secret: str, identifiers: dict[str, str] | N
 
         @F.pandas_udf("string")
         def pseudonym(values: pd.Series) -> pd.Series:
-            known = {v: hmac.new(key, v.encode(), hashlib.sha256).hexdigest() for v in values.dropna().unique()}
+            known = {v: base64.urlsafe_b64encode(hmac.new(key, v.encode(), hashlib.sha256).digest()[:16])[:22].decode()
+                     for v in values.dropna().unique()}
             return values.map(known)
 
         return pseudonym(F.col(name).cast("string")).alias(name)
