@@ -128,3 +128,15 @@ def test_group_split_training_keeps_lines_apart(spark, sf0001):
     assert all(len(v) == 1 for v in sides.values())
     assert sum(1 for v in sides.values() if True in v) == math.ceil(0.2 * len(sides))
     assert model.stages[-1].getNumTrees == 4
+
+
+def test_training_rows_are_stored_as_columns(spark, sf0001, monkeypatch):
+    """Not as vectors or whole claims rows; node ids are kept only while they are few, which changes no tree."""
+    claims = claims_from(spark, sf0001)
+    _, prepared = plan.fit_price_model(claims, plan.label_vocabularies(claims), num_trees=2, max_depth=3)
+    assert prepared.inputFiles()
+    kept = plan.grow(prepared, num_trees=2, max_depth=3)
+    monkeypatch.setattr(plan, "CACHED_NODE_IDS", 0)
+    walked = plan.grow(prepared, num_trees=2, max_depth=3)
+    assert kept.getCacheNodeIds() and not walked.getCacheNodeIds()
+    assert [t.toDebugString.split("\n", 1)[1] for t in kept.trees] == [t.toDebugString.split("\n", 1)[1] for t in walked.trees]
