@@ -140,3 +140,18 @@ def test_training_rows_are_stored_as_columns(spark, sf0001, monkeypatch):
     walked = plan.grow(prepared, num_trees=2, max_depth=3)
     assert kept.getCacheNodeIds() and not walked.getCacheNodeIds()
     assert [t.toDebugString.split("\n", 1)[1] for t in kept.trees] == [t.toDebugString.split("\n", 1)[1] for t in walked.trees]
+
+
+def test_training_tasks_follow_the_cores(spark, sf0001):
+    """Each task sends statistics of all tree nodes, so more rows must not mean more tasks."""
+    claims = claims_from(spark, sf0001)
+    small = {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "0"}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        prepared = plan.training_vectors(plan.split_claims(claims), plan.label_vocabularies(claims))
+        assert prepared.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        assert prepared.count() == plan.model_rows(claims).count()
+    finally:
+        for key in small:
+            spark.conf.unset(key)
