@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from claimflow.jobs import model as jobs
+from claimflow.jobs.claims import refresh_claims
 from claimflow.jobs.common import claims_from
 from claimflow.operators.ranking import exact_split
 from claimflow.plans import claims as claims_plan
@@ -155,3 +156,12 @@ def test_training_tasks_follow_the_cores(spark, sf0001):
     finally:
         for key in small:
             spark.conf.unset(key)
+
+
+def test_alike_training_rows_lie_side_by_side(spark, sf0001):
+    claims = refresh_claims(spark, sf0001)
+    prepared = plan.training_vectors(plan.split_claims(claims), plan.label_vocabularies(claims), by_item=True)
+    files = len(prepared.inputFiles())
+    items = [[row.features[2] for row in part] for part in prepared.rdd.glom().collect()]
+    falls = sum(after < before for part in items for before, after in zip(part, part[1:]))
+    assert falls < files
