@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -16,6 +17,7 @@ from claimflow.plans import claims as claims_plan
 from claimflow.plans import model as plan
 from claimflow.plans.providers import LATEST_PROVIDERS_SQL
 from claimflow.plans.reference_sql import with_views
+from claimflow.session import checkpoint_root, local_path
 from tests.oracle import assert_same_bag, duck
 
 VIEWS = {"providers": LATEST_PROVIDERS_SQL, "claims": claims_plan.ENRICHED_CLAIMS_SQL}
@@ -165,3 +167,14 @@ def test_alike_training_rows_lie_side_by_side(spark, sf0001):
     items = [[row.features[2] for row in part] for part in prepared.rdd.glom().collect()]
     falls = sum(after < before for part in items for before, after in zip(part, part[1:]))
     assert falls < files
+
+
+def test_stored_training_rows_go_when_training_ends(spark, sf0001, tmp_path):
+    def stored() -> set[Path]:
+        return set(Path(local_path(checkpoint_root(spark))).glob("claimflow/training_rows-*"))
+
+    table, earlier = str(tmp_path / "claims"), stored()
+    refresh_claims(spark, sf0001, table)
+    metrics = jobs.train_model(spark, table, str(tmp_path / "model"), num_trees=2, max_depth=3)
+    assert metrics["n_test"] > 0 and stored() <= earlier
+    assert jobs.score_claim_prices(spark, sf0001, str(tmp_path / "model"), table).count() > 0
